@@ -10,7 +10,14 @@ from pyspark.sql import types as T
 NULL_TOKEN = "_surrogate_key_null_"
 
 
+def timestamp_text(col: Column | str) -> Column:
+    """A time as key text: UTC ``yyyy-MM-dd HH:mm:ss.SSSSSS`` (always six digits)."""
+    return F.date_format(F.col(col) if isinstance(col, str) else col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
+
 def _as_key_text(col: Column, dtype: T.DataType | None) -> Column:
+    if isinstance(dtype, T.TimestampType):
+        return timestamp_text(col)
     if isinstance(dtype, T.BooleanType):
         return F.when(col, F.lit("true")).when(~col, F.lit("false"))
     return col.cast("string")

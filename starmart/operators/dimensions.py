@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.keys import surrogate_key
+from starmart.functions.keys import surrogate_key, timestamp_text
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ def dim_date(spark: SparkSession, holidays: DataFrame,
 def dim_customer(history: DataFrame) -> DataFrame:
     """Type-2 customers: version key, full name, validity and current flag."""
     return history.select(
-        surrogate_key("customer_id", "valid_from").alias("customer_sk"),
+        surrogate_key("customer_id", timestamp_text("valid_from")).alias("customer_sk"),
         "customer_id", "first_name", "last_name",
         full_name("first_name", "last_name").alias("full_name"),
         "email", "phone", "segment", "tier", "address", "city", "state", "is_deleted",
@@ -92,7 +92,7 @@ def dim_product(history: DataFrame) -> DataFrame:
     markup = F.when(F.col("cost_price") > 0,
                     F.round(margin * F.lit(100) / F.col("cost_price"), 2))
     return history.select(
-        surrogate_key("product_id", "valid_from").alias("product_sk"),
+        surrogate_key("product_id", timestamp_text("valid_from")).alias("product_sk"),
         "product_id", "sku", "product_name", "category", "sub_category", "brand", "supplier",
         "cost_price", "selling_price",
         margin.cast("decimal(13,2)").alias("gross_margin"),
