@@ -107,3 +107,48 @@ def snap_customers(staged_log: DataFrame) -> DataFrame:
 def snap_products(staged_log: DataFrame) -> DataFrame:
     """Product history from every staged product row."""
     return snapshot_history(staged_log, "product_id", PRODUCT_HISTORY_COLUMNS)
+
+
+def scd2_apply_changes(history: DataFrame, changes: DataFrame, key: str, columns: list[str],
+                       order: list[str], updated_at: str = "updated_at") -> DataFrame:
+    """Advance ``history`` by several rows per key, taken in ``order``.
+
+    Equivalent to calling :func:`scd2_apply` once per row in that order: a
+    row opens a version when its ``updated_at`` is later than the open
+    version's and than every earlier row's. Used to apply a micro-batch that
+    spans several daily runs in one set-based step.
+    """
+    changes = changes.where(F.col(updated_at).isNotNull())
+    is_open = F.col("valid_to").isNull()
+    closed = history.where(~is_open).select(*columns)
+    open_rows = history.where(is_open)
+    seeds = open_rows.select(F.col(key), F.col(updated_at).alias("_t"), F.lit(0).alias("_is_change"),
+                             *[F.lit(None).alias(f"_o{i}") for i, _ in enumerate(order)])
+    rows = changes.select(F.col(key), F.col(updated_at).alias("_t"), F.lit(1).alias("_is_change"),
+                          *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                          *[F.col(c) for c in changes.columns if c != key])
+    seq = rows.unionByName(seeds, allowMissingColumns=True)
+    before = (Window.partitionBy(key)
+              .orderBy("_is_change", *[f"_o{i}" for i, _ in enumerate(order)], "_t")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    opened = (seq.withColumn("_seen_max", F.max("_t").over(before))
+              .where((F.col("_is_change") == 1)
+                     & (F.col("_seen_max").isNull() | (F.col("_t") > F.col("_seen_max"))))
+              .withColumn("valid_from", F.col(updated_at))
+              .withColumn("valid_to", F.lit(None).cast("timestamp"))
+              .select(*columns))
+    chained = _close_chain(open_rows.select(*columns).unionByName(opened), key, "valid_from")
+    return closed.unionByName(chained.select(*columns))
+
+
+def daily_runs_history(staged_log: DataFrame, key: str, columns: list[str],
+                       history: DataFrame | None = None, arrival: str = "_extracted_at") -> DataFrame:
+    """History as daily runs build it: per extraction date, the last-pulled
+    row of each key is applied once, dates in ascending order."""
+    dated = staged_log.withColumn("_run_date", F.to_date(arrival))
+    per_run = latest_per_key(dated, [key, "_run_date"], arrival)
+    if history is None:
+        history = per_run.select(*[F.col(c) for c in columns if c not in ("valid_from", "valid_to")],
+                                 F.lit(None).cast("timestamp").alias("valid_from"),
+                                 F.lit(None).cast("timestamp").alias("valid_to")).limit(0)
+    return scd2_apply_changes(history, per_run, key, columns, ["_run_date", arrival])

@@ -1,0 +1,164 @@
+"""Structured Streaming jobs: landing pages, keeping history, late milestones.
+
+State lives in published table versions named by micro-batch id, and every
+batch reads only the newest version older than itself. A batch replayed
+after a crash therefore rewrites (or finds) its own version from the same
+input, and the stream's checkpoint records which input was consumed, so a
+restart resumes without loss or duplicates. ``trigger(availableNow=True)``
+processes what is there and stops, as a scheduled run would.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.operators import facts as FX
+from starmart.operators import history as H
+from starmart.operators import staging as S
+from starmart.operators.joins import current_version_join
+from starmart.plans.warehouse import Warehouse
+from starmart.session import new_run_dir
+from starmart.sources import pages as P
+from starmart.sources.lake import lake_state, latest_per_key, upsert
+from starmart.sources.sinks import TableStore
+from starmart.sources.tables import ENTITIES, ENTITY_KEYS, TableSet, raw_table_name
+
+LANDED_ORDER = ["_extracted_at", "_page_id", "_position"]
+
+
+def _batch_version(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
+def landed_with_order(pages: DataFrame) -> DataFrame:
+    """Last-served record per entity and key of some pages, keeping the
+    (fetch time, page, position) that decides between batches."""
+    keyed = P.assign_record_keys(P.ingest_pages(pages))
+    order = F.struct("fetched_at", "page_id", "position")
+    best = keyed.groupBy("entity", "record_key").agg(
+        F.max_by(F.struct("record", "fetched_at", "page_id", "position"), order).alias("_w"))
+    updated = F.try_variant_get(F.parse_json(F.col("_w.record")), "$.updatedAt", "string")
+    return best.select("entity", "record_key", F.col("_w.record").alias("raw_data"),
+                       updated.try_cast("timestamp").alias("updated_at"),
+                       F.col("_w.fetched_at").alias("_extracted_at"),
+                       F.col("_w.page_id").alias("_page_id"), F.col("_w.position").alias("_position"))
+
+
+def _merge_landed(previous: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Keep, per key, the record served last, whichever batch carried it."""
+    both = new if previous is None else previous.unionByName(new)
+    return latest_per_key(both, ["entity", "record_key"], LANDED_ORDER)
+
+
+def _read_stream(spark: SparkSession, root: str, name: str, max_files: int | None):
+    static = TableSet(spark, root)[name]
+    reader = spark.readStream.schema(static.schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    # The source watches the folder; only this table's files are taken.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def _run(stream: DataFrame, fn, checkpoint: str) -> None:
+    query = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_upsert(spark: SparkSession, root: str, state_dir: str | None = None,
+                  max_files: int | None = None) -> DataFrame:
+    """Land API pages as a stream; the final lake state of every entity.
+
+    Each micro-batch lands its pages on the state left by earlier batches and
+    then advances the cursors. Pass the same ``state_dir`` to resume.
+    """
+    tables = TableSet(spark, root)
+    state_dir = state_dir or new_run_dir(spark, "stream_upsert")
+    store = TableStore(spark, f"{state_dir}/tables")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        version = _batch_version(batch_id)
+        previous = store.read_before("landed", version)
+        store.publish("landed", _merge_landed(previous, landed_with_order(batch)), version=version)
+        cursors = store.read_before("extract_cursors", version)
+        cursors = tables["extract_cursors"] if cursors is None else cursors
+        store.publish("extract_cursors", P.advance_cursors(cursors, batch), version=version)
+
+    _run(_read_stream(spark, root, "api_pages", max_files), land, f"{state_dir}/checkpoint")
+    lakes = {e: lake_state(tables.raw(e), ENTITY_KEYS[e]) for e in ENTITIES}
+    landed = store.read("landed").select(*P.LANDED_COLUMNS) if store.exists("landed") else None
+    current = P.land_pages(lakes, tables["api_pages"].limit(0))
+    if landed is None:
+        return current
+    return upsert(current, landed, ["entity", "record_key"]).select(*P.LANDED_COLUMNS)
+
+
+def _history_stream(spark: SparkSession, root: str, entity: str, store: TableStore,
+                    checkpoint: str, max_files: int | None) -> DataFrame:
+    key, columns = {"customers": ("customer_id", H.CUSTOMER_HISTORY_COLUMNS),
+                    "products": ("product_id", H.PRODUCT_HISTORY_COLUMNS)}[entity]
+    name = f"history_{entity}"
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        version = _batch_version(batch_id)
+        previous = store.read_before(name, version)
+        staged = S.STAGERS[entity](batch, current=False)
+        store.publish(name, H.daily_runs_history(staged, key, columns, previous), version=version)
+
+    _run(_read_stream(spark, root, raw_table_name(entity), max_files), advance, checkpoint)
+    return store.read(name)
+
+
+def stream_scd2(spark: SparkSession, root: str, state_dir: str | None = None,
+                max_files: int | None = None) -> DataFrame:
+    """Customer history kept from the customer log read as a stream (and
+    product history from the product log); returns customer history.
+
+    Within a micro-batch each extraction date is applied in order, so the
+    history does not depend on how the input was cut into batches.
+    """
+    state_dir = state_dir or new_run_dir(spark, "stream_scd2")
+    store = TableStore(spark, f"{state_dir}/tables")
+    customers = _history_stream(spark, root, "customers", store, f"{state_dir}/checkpoint_customers",
+                                max_files)
+    _history_stream(spark, root, "products", store, f"{state_dir}/checkpoint_products", max_files)
+    return customers
+
+
+def refresh_lifecycle(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Amend the order lifecycle for orders changed in newly landed pages.
+
+    Changed orders are rebuilt from the new lake state; the others keep their
+    row with ``customer_sk`` re-resolved to the customer's current version.
+    Nothing is filtered by lateness, so any late milestone lands. The order
+    cursor advances only after the amended table is written.
+    """
+    tables = TableSet(spark, root)
+    store = store or TableStore(spark, new_run_dir(spark, "lifecycle"))
+    before = Warehouse(spark, tables=tables, store=store).fct_order_lifecycle
+
+    pages = tables["api_pages"]
+    lakes = {e: lake_state(tables.raw(e), ENTITY_KEYS[e]) for e in ("orders", "customers")}
+    landed = P.land_pages(lakes, pages)
+    new_tables = tables.with_overrides({raw_table_name(e): P.lake_of(landed, e) for e in lakes})
+    after = Warehouse(spark, tables=new_tables, store=store, persist=False)
+
+    touched = (P.landed_records(pages).where(F.col("entity") == "orders")
+               .select(F.col("record_key").alias("order_id")).distinct())
+    changed_orders = after.stg_orders.join(touched, on="order_id", how="left_semi")
+    rebuilt = FX.fct_order_lifecycle(changed_orders, after.dim_customer, after.dim_store, after.calendar)
+
+    kept = before.join(touched, on="order_id", how="left_anti").drop("customer_sk")
+    order_customer = after.stg_orders.select("order_id", "customer_id")
+    kept = current_version_join(kept.join(order_customer, on="order_id", how="left"),
+                                after.dim_customer, "customer_id", ["customer_sk"])
+    amended = kept.select(*rebuilt.columns).unionByName(rebuilt)
+    written = store.publish("fct_order_lifecycle_amended", amended)
+    order_cursor = P.advance_cursors(tables["extract_cursors"].where(F.col("entity_name") == "orders"),
+                                     pages.where(F.col("entity") == "orders"))
+    store.publish("order_cursor", order_cursor)
+    return written
+

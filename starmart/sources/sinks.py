@@ -97,6 +97,13 @@ class TableStore:
                 done.append(d[2:])
         return done
 
+    def read_before(self, name: str, version: str) -> DataFrame | None:
+        """The newest completed version older than ``version`` (None if none)."""
+        older = [v for v in self.versions(name) if v < version]
+        if not older:
+            return None
+        return self.spark.read.parquet(f"{self.table_path(name)}/v={older[-1]}")
+
     def current_path(self, name: str) -> str | None:
         versions = self.versions(name)
         return f"{self.table_path(name)}/v={versions[-1]}" if versions else None
