@@ -117,6 +117,26 @@ def daily_net_movement(movements: DataFrame, signs: dict[str, int] | None = None
                  F.count(F.lit(1)).alias("movements")))
 
 
+def calendar_days(calendar: Calendar):
+    """The calendar as a constant array of (day, day_hex) structs, where
+    ``day_hex`` is ``yyyymmdd`` in 8 lowercase hex digits."""
+    days = [calendar.start + dt.timedelta(days=i) for i in range(calendar.days)]
+    return F.array(*[F.struct(F.lit(d).alias("day"),
+                              F.lit(format(d.year * 10000 + d.month * 100 + d.day, "08x")).alias("day_hex"))
+                     for d in days])
+
+
+def pair_day_key(pair_hex, day_hex):
+    """32-hex key of a (product, store, day): 24 hex digits of the pair's MD5
+    (computed once per pair) followed by the day as 8 hex digits.
+
+    Depends only on the three values and is distinct per row; the pair part
+    repeats within a pair, so the column compresses well in the very large
+    daily grid, and no hash is computed per grid row.
+    """
+    return F.concat(pair_hex, day_hex)
+
+
 def fct_inventory_daily(movements: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
                         calendar: Calendar = DEFAULT_CALENDAR,
                         signs: dict[str, int] | None = None, default_sign: int = 1,
@@ -130,10 +150,11 @@ def fct_inventory_daily(movements: DataFrame, dim_product: DataFrame, dim_store:
 
     Plan: movements are summed per pair and day (map-side partial
     aggregation), then gathered per pair into a day -> units map, whose size
-    is bounded by the calendar's length. Dimension keys are attached to the
-    per-pair rows, which are then spread over ``partitions`` tasks; each task
-    expands its pairs over the calendar and computes the running sums
-    locally. The dense grid is never shuffled.
+    is bounded by the calendar's length. Dimension keys and the pair's hash
+    are attached to the per-pair rows, which are then spread over
+    ``partitions`` tasks; each task expands its pairs over the calendar (a
+    constant array) and computes running sums within the task. The dense grid
+    is never shuffled.
     """
     start, end = calendar.start, calendar.end
     day = F.to_date("moved_at")
@@ -146,24 +167,27 @@ def fct_inventory_daily(movements: DataFrame, dim_product: DataFrame, dim_store:
     per_pair = (daily.groupBy("product_id", "store_id")
                 .agg(F.map_from_entries(F.collect_list(
                     F.when(F.col("d").isNotNull(), F.struct("d", F.coalesce("u", F.lit(0)))))
-                ).alias("by_day")))
+                ).alias("by_day"))
+                .withColumn("pair_hex", F.substring(surrogate_key("product_id", "store_id"), 1, 24)))
     per_pair = current_version_join(per_pair, dim_product, "product_id", ["product_sk"])
     per_pair = lookup_keys(per_pair, dim_store, "store_id", ["store_sk"])
     n = partitions or int(per_pair.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grid = (per_pair.repartition(n, "product_id", "store_id")
-            .select("product_id", "store_id", "product_sk", "store_sk", "by_day",
-                    F.explode(F.sequence(F.lit(start), F.lit(end))).alias("snapshot_date"))
+            .select("product_id", "store_id", "pair_hex", "product_sk", "store_sk", "by_day",
+                    F.explode(calendar_days(calendar)).alias("_day"))
+            .withColumn("snapshot_date", F.col("_day.day"))
             .withColumn("units_moved",
                         F.coalesce(F.try_element_at("by_day", F.col("snapshot_date")),
                                    F.lit(0)).cast("bigint"))
             .drop("by_day"))
     running = (Window.partitionBy("product_id", "store_id").orderBy("snapshot_date")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    d = F.col("snapshot_date")
     return grid.select(
-        surrogate_key("product_id", "store_id", "snapshot_date").alias("inventory_daily_sk"),
+        pair_day_key(F.col("pair_hex"), F.col("_day.day_hex")).alias("inventory_daily_sk"),
         "product_sk", "store_sk",
-        date_key("snapshot_date", start, end).alias("snapshot_date_key"),
-        "product_id", "store_id", "snapshot_date", "units_moved",
+        date_key(d, start, end).alias("snapshot_date_key"),
+        "product_id", "store_id", d.alias("snapshot_date"), "units_moved",
         F.sum("units_moved").over(running).alias("end_of_day_stock"),
     )
 

@@ -89,7 +89,8 @@ grid as (
     from pairs p cross join dimd c
     left join daily dl on dl.product_id is not distinct from p.product_id and dl.store_id is not distinct from p.store_id and dl.d = c.calendar_date
 )
-select md5(concat_ws('-', coalesce(g.product_id, '_surrogate_key_null_'), coalesce(g.store_id, '_surrogate_key_null_'), coalesce(cast(g.calendar_date as varchar), '_surrogate_key_null_'))) as inventory_daily_sk,
+select substr(md5(concat_ws('-', coalesce(g.product_id, '_surrogate_key_null_'), coalesce(g.store_id, '_surrogate_key_null_'))), 1, 24)
+        || printf('%08x', g.date_key) as inventory_daily_sk,
     dp.product_sk, ds.store_sk, g.date_key as snapshot_date_key, g.product_id, g.store_id, g.calendar_date as snapshot_date, g.units_moved,
     cast(sum(g.units_moved) over (partition by g.product_id, g.store_id order by g.calendar_date rows between unbounded preceding and current row) as bigint) as end_of_day_stock
 from grid g

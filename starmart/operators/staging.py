@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.fields import convert, is_unreadable, json_text, parse_payload
-from starmart.sources.lake import lake_state
+from starmart.sources.lake import latest_per_key
 from starmart.sources.tables import ENTITY_KEYS
 
 
@@ -207,7 +207,13 @@ def classify_payments(df: DataFrame, amount: str = "amount_paid",
 
 def _stage_entity(entity: str, raw_log: DataFrame, strict: bool, current: bool,
                   fields: dict[str, list[Field]]) -> DataFrame:
-    source = lake_state(raw_log, ENTITY_KEYS[entity]) if current else raw_log
+    key = ENTITY_KEYS[entity]
+    if current:
+        # Only the payload and arrival time are read; the envelope's updated_at
+        # is not needed because staging reads updatedAt from the payload.
+        source = latest_per_key(raw_log.select(key, "raw_data", "_extracted_at"), key, "_extracted_at")
+    else:
+        source = raw_log
     return stage_json(source, fields[entity], strict=strict)
 
 
