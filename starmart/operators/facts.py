@@ -137,6 +137,18 @@ def pair_day_key(pair_hex, day_hex):
     return F.concat(pair_hex, day_hex)
 
 
+def grid_tasks(spark) -> int:
+    """Tasks that expand the daily grid.
+
+    The per-pair rows are few and small, so adaptive execution would merge
+    their shuffle partitions into very few tasks, leaving a handful of tasks
+    to generate, sort and write the whole grid. An explicit count different
+    from the shuffle default keeps the expansion spread: four tasks per
+    shuffle partition.
+    """
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fct_inventory_daily(movements: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
                         calendar: Calendar = DEFAULT_CALENDAR,
                         signs: dict[str, int] | None = None, default_sign: int = 1,
@@ -171,7 +183,7 @@ def fct_inventory_daily(movements: DataFrame, dim_product: DataFrame, dim_store:
                 .withColumn("pair_hex", F.substring(surrogate_key("product_id", "store_id"), 1, 24)))
     per_pair = current_version_join(per_pair, dim_product, "product_id", ["product_sk"])
     per_pair = lookup_keys(per_pair, dim_store, "store_id", ["store_sk"])
-    n = partitions or int(per_pair.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or grid_tasks(per_pair.sparkSession)
     grid = (per_pair.repartition(n, "product_id", "store_id")
             .select("product_id", "store_id", "pair_hex", "product_sk", "store_sk", "by_day",
                     F.explode(calendar_days(calendar)).alias("_day"))

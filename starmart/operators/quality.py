@@ -329,11 +329,13 @@ SUMMARY_COLUMNS = ["model", "column_name", "test", "failures"]
 def schema_test_counts(models: dict[str, DataFrame], tests: list[ColumnTest]) -> DataFrame:
     """Failure count of every declared test, one row per test.
 
-    Not-null and accepted-values tests of one model share one aggregate
-    pass; uniqueness and relationship tests are one grouped count or anti
-    join each. Failures: NULL rows (not_null), repeated non-NULL values
-    (unique), distinct values outside the list (accepted_values), orphan
-    rows (relationships).
+    Not-null and relationship tests of one model share one pass: the model
+    is left-joined to the distinct key set of each parent (a dimension, so
+    small enough for adaptive execution to broadcast) and all counts are
+    taken in one aggregate. Uniqueness and accepted-values tests are one
+    grouped count each. Failures: NULL rows (not_null), repeated non-NULL
+    values (unique), distinct values outside the list (accepted_values),
+    orphan rows (relationships).
     """
     parts: list[DataFrame] = []
     by_model: dict[str, list[ColumnTest]] = {}
@@ -341,11 +343,20 @@ def schema_test_counts(models: dict[str, DataFrame], tests: list[ColumnTest]) ->
         by_model.setdefault(t.model, []).append(t)
     for model, model_tests in by_model.items():
         df = models[model]
-        scan_tests = [t for t in model_tests if t.test == "not_null"]
+        scan_tests = [t for t in model_tests if t.test in ("not_null", "relationships")]
         if scan_tests:
-            aggs = [F.count_if(F.col(t.column).isNull()).alias(f"_{i}") for i, t in enumerate(scan_tests)]
-            one = df.agg(*aggs)
-            stack = ", ".join(f"'{t.column}', 'not_null', `_{i}`" for i, t in enumerate(scan_tests))
+            joined = df
+            aggs = []
+            for i, t in enumerate(scan_tests):
+                if t.test == "not_null":
+                    aggs.append(F.count_if(F.col(t.column).isNull()).alias(f"_{i}"))
+                    continue
+                keys = (models[t.parent].select(F.col(t.parent_field).alias(f"_pk{i}"))
+                        .where(F.col(f"_pk{i}").isNotNull()).distinct())
+                joined = joined.join(keys, F.col(t.column) == F.col(f"_pk{i}"), "left")
+                aggs.append(F.count_if(F.col(t.column).isNotNull() & F.col(f"_pk{i}").isNull()).alias(f"_{i}"))
+            one = joined.agg(*aggs)
+            stack = ", ".join(f"'{t.column}', '{t.test}', `_{i}`" for i, t in enumerate(scan_tests))
             parts.append(one.selectExpr(f"'{model}' as model",
                                         f"stack({len(scan_tests)}, {stack}) as (column_name, test, failures)"))
         for t in model_tests:
@@ -354,9 +365,6 @@ def schema_test_counts(models: dict[str, DataFrame], tests: list[ColumnTest]) ->
             elif t.test == "accepted_values":
                 counted = check_accepted_values(df, t.column, list(t.values)).agg(
                     F.count(F.lit(1)).alias("failures"))
-            elif t.test == "relationships":
-                counted = check_relationships(df, t.column, models[t.parent], t.parent_field,
-                                              keep=[t.column]).agg(F.count(F.lit(1)).alias("failures"))
             else:
                 continue
             parts.append(counted.select(F.lit(t.model).alias("model"), F.lit(t.column).alias("column_name"),

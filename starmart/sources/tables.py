@@ -26,9 +26,19 @@ def raw_table_name(entity: str) -> str:
     return f"raw_{entity}"
 
 
-def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one named table stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
+                schema=None, **options) -> DataFrame:
+    """Scan one named table stored as ``<root>/<name>.<fmt>``.
+
+    Parquet is the default; JSON and CSV sources take an explicit schema so
+    nothing is inferred from the data.
+    """
+    reader = spark.read.options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif fmt != "parquet":
+        raise ValueError(f"a schema is required to read {fmt} sources")
+    return reader.format(fmt).load(f"{root.rstrip('/')}/{name}.{fmt}")
 
 
 class TableSet:

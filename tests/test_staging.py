@@ -5,6 +5,7 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.operators import staging as S
 
@@ -84,3 +85,16 @@ def test_strict_fails_and_lenient_drops(spark):
         S.stg_order_items(items).collect()
     kept = [r.order_item_id for r in S.stg_order_items(items, strict=False).collect()]
     assert kept == ["c"]
+
+
+def test_snake_case_payloads(spark):
+    # made-up snake_case order lines and payments for the test
+    items = raw(spark, "order_item_id", [
+        {"order_item_id": "i1", "order_id": "o1", "quantity": 2, "unit_price": "10.005", "discount_pct": 0.125},
+    ]).withColumn("order_item_id", F.lit("i1"))
+    row = S.stage_json(items, S.SNAKE_FIELDS["order_items"]).collect()[0]
+    assert (row.order_item_id, row.quantity, row.unit_price, row.discount_pct) == (
+        "i1", 2, Decimal("10.01"), Decimal("0.1250"))
+    payments = raw(spark, "payment_id", [{"payment_id": "p1", "amount_paid": -3, "status": "refund"}])
+    staged = S.classify_payments(S.stage_json(payments, S.SNAKE_FIELDS["payments"]))
+    assert staged.collect()[0].payment_flag == "valid"

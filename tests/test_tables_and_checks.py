@@ -157,3 +157,19 @@ def test_summary_status_and_gate(spark):
     assert [r.status for r in summary.orderBy("test").collect()] == ["warn", "pass", "pass"]
     with pytest.raises(Q.QualityGateError):
         Q.enforce(Q.quality_summary(counts))
+
+
+def test_generators_and_densify(spark):
+    import datetime as dt
+    spine = TB.date_spine(spark, "day", dt.date(2024, 1, 1), dt.date(2024, 1, 10)).collect()
+    assert len(spine) == 9
+    assert [r[0] for r in TB.number_series(spark, 3).collect()] == [1, 2, 3]
+    with pytest.raises(ValueError):
+        TB.number_series(spark, 0)
+    df = spark.createDataFrame([("a", dt.date(2024, 1, 2), 5), ("a", dt.date(2024, 1, 2), 5)],
+                               "k string, d date, v int")
+    dense = TB.densify(df.dropDuplicates(), ["k"], "d", [dt.date(2024, 1, 1), dt.date(2024, 1, 2)], {"v": 0})
+    assert sorted((r.d.day, r.v) for r in dense.collect()) == [(1, 0), (2, 5)]
+    events = spark.createDataFrame([(1, "a", 1), (1, "b", 3), (2, "c", 2)], "user_id int, event string, version int")
+    kept = TB.deduplicate(events, ["user_id"], [F.col("version").desc()])
+    assert sorted((r.user_id, r.event) for r in kept.collect()) == [(1, "b"), (2, "c")]
