@@ -87,28 +87,33 @@ def _mart_models(w: Warehouse) -> dict[str, DataFrame]:
     return {name: getattr(w, name) for name in Warehouse.MARTS}
 
 
+def _check_inputs(spark: SparkSession, root: str) -> Warehouse:
+    """Tables for a single check, built lazily (the check is their only reader)."""
+    return Warehouse(spark, root, persist=False)
+
+
 # generic checks applied ---------------------------------------------------
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_not_null(Warehouse(spark, root).stg_customers, "email", ["customer_id", "email"])
+    return Q.check_not_null(_check_inputs(spark, root).stg_customers, "email", ["customer_id", "email"])
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_unique(Warehouse(spark, root).stg_customers, "email")
+    return Q.check_unique(_check_inputs(spark, root).stg_customers, "email")
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_accepted_values(Warehouse(spark, root).stg_customers, "segment", SEGMENTS)
+    return Q.check_accepted_values(_check_inputs(spark, root).stg_customers, "segment", SEGMENTS)
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _check_inputs(spark, root)
     return Q.check_relationships(w.stg_orders, "customer_id", w.stg_customers, "customer_id",
                                  keep=["order_id", "customer_id"])
 
 
 def check_relationships_where(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _check_inputs(spark, root)
     return Q.check_relationships_where(
         w.stg_order_items, "order_id", w.stg_orders, "order_id",
         child_where=F.col("line_total").isNotNull(), parent_where=~F.col("is_deleted"),
@@ -116,23 +121,23 @@ def check_relationships_where(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_unique_combination(Warehouse(spark, root).stg_order_items,
+    return Q.check_unique_combination(_check_inputs(spark, root).stg_order_items,
                                       ["order_id", "product_id"])
 
 
 def check_equal_rowcount(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _check_inputs(spark, root)
     return Q.check_equal_rowcount(w.fct_sales, w.stg_order_items)
 
 
 def check_fewer_rows(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _check_inputs(spark, root)
     return Q.check_fewer_rows(w.fct_sales, w.stg_order_items)
 
 
 def check_equality(spark: SparkSession, root: str) -> DataFrame:
     """Product history replayed in arrival order against the one-pass backfill."""
-    w = Warehouse(spark, root)
+    w = _check_inputs(spark, root)
     backfill = _from_log(stg_products(w.tables.raw("products"), current=False), "product_id",
                          PRODUCT_HISTORY_COLUMNS)
     cols = ["product_id", "valid_from", "valid_to", "selling_price", "cost_price"]
@@ -140,20 +145,20 @@ def check_equality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_cardinality_equality(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _check_inputs(spark, root)
     return Q.check_cardinality_equality(w.stg_order_items, "order_id", w.fct_sales, "order_id")
 
 
 def check_at_least_one(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_at_least_one(Warehouse(spark, root).stg_orders, "employee_id", ["store_id"])
+    return Q.check_at_least_one(_check_inputs(spark, root).stg_orders, "employee_id", ["store_id"])
 
 
 def check_not_constant(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_not_constant(Warehouse(spark, root).stg_orders, "status", ["store_id"])
+    return Q.check_not_constant(_check_inputs(spark, root).stg_orders, "status", ["store_id"])
 
 
 def check_not_empty_string(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_not_empty_string(Warehouse(spark, root).stg_customers,
+    return Q.check_not_empty_string(_check_inputs(spark, root).stg_customers,
                                     ["first_name", "last_name", "email"], ["customer_id"])
 
 
@@ -165,17 +170,17 @@ def check_recency(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_A
 
 
 def check_not_null_proportion(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_not_null_proportion(Warehouse(spark, root).stg_customers, "tier",
+    return Q.check_not_null_proportion(_check_inputs(spark, root).stg_customers, "tier",
                                        at_least=0.9, by=["segment"])
 
 
 def check_not_accepted_values(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_not_accepted_values(Warehouse(spark, root).stg_inventory_movements,
+    return Q.check_not_accepted_values(_check_inputs(spark, root).stg_inventory_movements,
                                        "movement_type", MOVEMENT_TYPES_OUTSIDE_MODEL)
 
 
 def check_accepted_range(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_accepted_range(Warehouse(spark, root).stg_order_items, "quantity", 1, 1000,
+    return Q.check_accepted_range(_check_inputs(spark, root).stg_order_items, "quantity", 1, 1000,
                                   keep=["order_item_id", "quantity"])
 
 
@@ -187,13 +192,13 @@ def line_total_matches():
 
 
 def check_expression(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_expression(Warehouse(spark, root).stg_order_items, line_total_matches(),
+    return Q.check_expression(_check_inputs(spark, root).stg_order_items, line_total_matches(),
                               keep=["order_item_id", "quantity", "unit_price", "discount_pct",
                                     "line_total"])
 
 
 def check_exclusive_ranges(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_exclusive_ranges(Warehouse(spark, root).dim_customer, "valid_from", "valid_to",
+    return Q.check_exclusive_ranges(_check_inputs(spark, root).dim_customer, "valid_from", "valid_to",
                                     ["customer_id"], gaps="not_allowed", zero_length=False,
                                     open_upper=OPEN_END,
                                     keep=["customer_id", "valid_from", "valid_to"])
@@ -208,15 +213,15 @@ def check_sequential(spark: SparkSession, root: str) -> DataFrame:
 # business rules -----------------------------------------------------------
 
 def check_revenue_positive(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_revenue_positive(Warehouse(spark, root).fct_sales)
+    return Q.check_revenue_positive(_check_inputs(spark, root).fct_sales)
 
 
 def check_milestone_order(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_milestone_order(Warehouse(spark, root).fct_order_lifecycle)
+    return Q.check_milestone_order(_check_inputs(spark, root).fct_order_lifecycle)
 
 
 def check_negative_stock(spark: SparkSession, root: str, after_first_inflow: bool = True) -> DataFrame:
-    return Q.check_negative_stock(Warehouse(spark, root).fct_inventory_daily, after_first_inflow)
+    return Q.check_negative_stock(_check_inputs(spark, root).fct_inventory_daily, after_first_inflow)
 
 
 # suites -------------------------------------------------------------------

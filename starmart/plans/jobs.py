@@ -96,27 +96,27 @@ def scd2_from_log(spark: SparkSession, root: str) -> DataFrame:
 # dimensions and facts ----------------------------------------------------
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_date
+    return Warehouse(spark, root, persist=False).dim_date
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_customer
+    return Warehouse(spark, root, persist=False).dim_customer
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_product
+    return Warehouse(spark, root, persist=False).dim_product
 
 
 def dim_store(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_store
+    return Warehouse(spark, root, persist=False).dim_store
 
 
 def dim_employee(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_employee
+    return Warehouse(spark, root, persist=False).dim_employee
 
 
 def dim_payment_method(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_payment_method
+    return Warehouse(spark, root, persist=False).dim_payment_method
 
 
 def fct_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -141,87 +141,93 @@ def fct_order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_net_movement(spark: SparkSession, root: str) -> DataFrame:
     from starmart.operators.facts import daily_net_movement as _daily
-    return _daily(Warehouse(spark, root).stg_inventory_movements)
+    return _daily(Warehouse(spark, root, persist=False).stg_inventory_movements)
+
+
+def _report_inputs(spark: SparkSession, root: str) -> Warehouse:
+    """Marts for a report, built lazily: a report is their only reader, so
+    writing them first would cost a full write and re-read for nothing."""
+    return Warehouse(spark, root, persist=False)
 
 
 # reports -----------------------------------------------------------------
 
 def revenue_by_store(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _report_inputs(spark, root)
     return R.revenue_by_store(w.fct_sales, w.dim_store, w.dim_date, w.as_of.date())
 
 
 def segment_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _report_inputs(spark, root)
     return R.segment_breakdown(w.fct_sales, w.dim_customer)
 
 
 def payment_method_usage(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _report_inputs(spark, root)
     return R.payment_method_usage(w.fct_payments, w.dim_payment_method)
 
 
 def payment_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return R.payment_anomalies(Warehouse(spark, root).flagged_payments)
+    return R.payment_anomalies(_report_inputs(spark, root).flagged_payments)
 
 
 def category_performance(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _report_inputs(spark, root)
     return R.category_performance(w.fct_sales, w.dim_product)
 
 
 def product_pareto(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _report_inputs(spark, root)
     return R.product_pareto(w.fct_sales, w.dim_product)
 
 
 def revenue_trend(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _report_inputs(spark, root)
     return R.revenue_trend(w.fct_sales, w.dim_store, w.dim_date)
 
 
 def revenue_by_calendar_part(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _report_inputs(spark, root)
     return R.revenue_by_calendar_part(w.fct_sales, w.dim_date)
 
 
 def customer_behaviour(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _report_inputs(spark, root)
     return R.customer_behaviour(w.fct_sales, w.dim_customer, w.dim_date)
 
 
 def segment_migration(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _report_inputs(spark, root)
     return R.segment_migration(w.dim_customer, w.fct_sales, w.stg_orders)
 
 
 def top_sellers(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _report_inputs(spark, root)
     return R.top_sellers(w.fct_sales, w.dim_product)
 
 
 def discount_impact(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _report_inputs(spark, root)
     return R.discount_impact(w.fct_sales, w.dim_product)
 
 
 def discontinued_prices(spark: SparkSession, root: str) -> DataFrame:
-    return R.discontinued_prices(Warehouse(spark, root).dim_product)
+    return R.discontinued_prices(_report_inputs(spark, root).dim_product)
 
 
 def payment_mix(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _report_inputs(spark, root)
     return R.payment_mix(w.fct_payments, w.dim_payment_method)
 
 
 def anomaly_rates(spark: SparkSession, root: str) -> DataFrame:
-    return R.anomaly_rates(Warehouse(spark, root).stg_payments)
+    return R.anomaly_rates(_report_inputs(spark, root).stg_payments)
 
 
 def paid_without_timestamp(spark: SparkSession, root: str) -> DataFrame:
-    return R.paid_without_timestamp(Warehouse(spark, root).stg_orders)
+    return R.paid_without_timestamp(_report_inputs(spark, root).stg_orders)
 
 
 def approx_customer_reach(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _report_inputs(spark, root)
     return R.approx_customer_reach(w.fct_sales, w.dim_customer, w.dim_store, w.dim_date)
