@@ -152,13 +152,14 @@ def grid_tasks(spark) -> int:
 def fct_inventory_daily(movements: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
                         calendar: Calendar = DEFAULT_CALENDAR,
                         signs: dict[str, int] | None = None, default_sign: int = 1,
-                        partitions: int | None = None) -> DataFrame:
+                        partitions: int | None = None, opening_balance: bool = False) -> DataFrame:
     """Every product-store pair ever moved, on every calendar day.
 
     ``units_moved`` is the signed net of the day (0 on quiet days) and
     ``end_of_day_stock`` the running sum from the calendar's first day, so
-    movements outside the calendar count nowhere. The product key is the
-    product's current version.
+    movements outside the calendar count nowhere; with ``opening_balance``
+    the net of all movements before the calendar starts is the opening
+    stock. The product key is the product's current version.
 
     Plan: movements are summed per pair and day (map-side partial
     aggregation), then gathered per pair into a day -> units map, whose size
@@ -171,21 +172,24 @@ def fct_inventory_daily(movements: DataFrame, dim_product: DataFrame, dim_store:
     start, end = calendar.start, calendar.end
     day = F.to_date("moved_at")
     in_calendar = (day >= F.lit(start)) & (day <= F.lit(end))
+    before = day < F.lit(start)
     daily = (movements
              .select("product_id", "store_id", F.when(in_calendar, day).alias("d"),
-                     signed_quantity(signs, default_sign).alias("u"))
-             .groupBy("product_id", "store_id", "d")
+                     before.alias("_before"), signed_quantity(signs, default_sign).alias("u"))
+             .groupBy("product_id", "store_id", "d", "_before")
              .agg(F.sum("u").alias("u")))
     per_pair = (daily.groupBy("product_id", "store_id")
                 .agg(F.map_from_entries(F.collect_list(
                     F.when(F.col("d").isNotNull(), F.struct("d", F.coalesce("u", F.lit(0)))))
-                ).alias("by_day"))
+                ).alias("by_day"),
+                    F.coalesce(F.sum(F.when(F.col("_before"), F.col("u"))), F.lit(0)).cast("bigint")
+                    .alias("_opening"))
                 .withColumn("pair_hex", F.substring(surrogate_key("product_id", "store_id"), 1, 24)))
     per_pair = current_version_join(per_pair, dim_product, "product_id", ["product_sk"])
     per_pair = lookup_keys(per_pair, dim_store, "store_id", ["store_sk"])
     n = partitions or grid_tasks(per_pair.sparkSession)
     grid = (per_pair.repartition(n, "product_id", "store_id")
-            .select("product_id", "store_id", "pair_hex", "product_sk", "store_sk", "by_day",
+            .select("product_id", "store_id", "pair_hex", "product_sk", "store_sk", "by_day", "_opening",
                     F.explode(calendar_days(calendar)).alias("_day"))
             .withColumn("snapshot_date", F.col("_day.day"))
             .withColumn("units_moved",
@@ -200,7 +204,8 @@ def fct_inventory_daily(movements: DataFrame, dim_product: DataFrame, dim_store:
         "product_sk", "store_sk",
         date_key(d, start, end).alias("snapshot_date_key"),
         "product_id", "store_id", d.alias("snapshot_date"), "units_moved",
-        F.sum("units_moved").over(running).alias("end_of_day_stock"),
+        (F.sum("units_moved").over(running)
+         + (F.col("_opening") if opening_balance else F.lit(0).cast("bigint"))).alias("end_of_day_stock"),
     )
 
 

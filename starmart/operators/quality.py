@@ -83,28 +83,39 @@ def _counts(df: DataFrame, by: list[str] | None, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
-def _compare_counts(a: DataFrame, b: DataFrame, by: list[str] | None, failures) -> DataFrame:
+def _compare_counts(a: DataFrame, b: DataFrame, by: list[str] | None, failures,
+                    missing_as_zero: bool = False) -> DataFrame:
     ca, cb = _counts(a, by, "a_rows"), _counts(b, by, "b_rows")
     if by:
         cond = reduce(lambda x, y: x & y, [ca[c].eqNullSafe(cb[c]) for c in by])
-        joined = ca.join(cb, cond, "inner").select(*[ca[c] for c in by], "a_rows", "b_rows")
+        if missing_as_zero:
+            joined = ca.join(cb, cond, "full").select(
+                *[F.coalesce(ca[c], cb[c]).alias(c) for c in by],
+                F.coalesce(F.col("a_rows"), F.lit(0).cast("bigint")).alias("a_rows"),
+                F.coalesce(F.col("b_rows"), F.lit(0).cast("bigint")).alias("b_rows"))
+        else:
+            joined = ca.join(cb, cond, "inner").select(*[ca[c] for c in by], "a_rows", "b_rows")
     else:
         joined = ca.crossJoin(cb)  # two one-row counts
     return joined.withColumn("failures", failures(F.col("a_rows"), F.col("b_rows")))
 
 
-def check_equal_rowcount(a: DataFrame, b: DataFrame, by: list[str] | None = None) -> DataFrame:
+def check_equal_rowcount(a: DataFrame, b: DataFrame, by: list[str] | None = None,
+                         missing_as_zero: bool = False) -> DataFrame:
     """Row counts per group (or overall); failures = absolute difference.
 
-    A group present on one side only passes.
+    A group present on one side only passes, unless ``missing_as_zero``
+    counts it as 0 rows on the other side.
     """
-    return _compare_counts(a, b, by, lambda x, y: F.abs(x - y))
+    return _compare_counts(a, b, by, lambda x, y: F.abs(x - y), missing_as_zero)
 
 
-def check_fewer_rows(a: DataFrame, b: DataFrame, by: list[str] | None = None) -> DataFrame:
+def check_fewer_rows(a: DataFrame, b: DataFrame, by: list[str] | None = None,
+                     missing_as_zero: bool = False) -> DataFrame:
     """``a`` must have fewer rows than ``b``: failures = excess, or 1 when equal."""
     return _compare_counts(a, b, by, lambda x, y: F.when(x > y, x - y)
-                           .when(x == y, F.lit(1).cast("bigint")).otherwise(F.lit(0).cast("bigint")))
+                           .when(x == y, F.lit(1).cast("bigint")).otherwise(F.lit(0).cast("bigint")),
+                           missing_as_zero)
 
 
 def check_equality(a: DataFrame, b: DataFrame, columns: list[str],
@@ -321,6 +332,7 @@ class ColumnTest:
     values: tuple = ()
     parent: str | None = None
     parent_field: str | None = None
+    where: str | None = None
 
 
 SUMMARY_COLUMNS = ["model", "column_name", "test", "failures"]
@@ -340,9 +352,9 @@ def schema_test_counts(models: dict[str, DataFrame], tests: list[ColumnTest]) ->
     parts: list[DataFrame] = []
     by_model: dict[str, list[ColumnTest]] = {}
     for t in tests:
-        by_model.setdefault(t.model, []).append(t)
-    for model, model_tests in by_model.items():
-        df = models[model]
+        by_model.setdefault((t.model, t.where), []).append(t)
+    for (model, where), model_tests in by_model.items():
+        df = models[model] if where is None else models[model].where(where)
         scan_tests = [t for t in model_tests if t.test in ("not_null", "relationships")]
         if scan_tests:
             joined = df

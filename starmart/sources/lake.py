@@ -35,14 +35,22 @@ def lake_state(log: DataFrame, key: str) -> DataFrame:
     return latest_per_key(log, key, "_extracted_at").select(key, *LAKE_COLUMNS)
 
 
-def upsert(target: DataFrame, batch: DataFrame, key: str | list[str]) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, key: str | list[str],
+           version_col: str | None = None) -> DataFrame:
     """Insert or replace rows of ``target`` by key with the rows of ``batch``.
 
-    The batch always wins (even with an older record); keys only in the
-    target stay; nothing is deleted. Applying the same batch again gives the
-    same result. The batch must hold one row per key.
+    By default the batch always wins (even with an older record); keys only
+    in the target stay; nothing is deleted. With ``version_col`` a batch row
+    replaces a target row only when its version is not older. Applying the
+    same batch again gives the same result. The batch holds one row per key.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    if version_col is not None:
+        current = target.select(*keys, F.col(version_col).alias("_current_version"))
+        batch = (batch.join(current, on=keys, how="left")
+                 .where(F.col("_current_version").isNull() | F.col(version_col).isNull()
+                        | (F.col(version_col) >= F.col("_current_version")))
+                 .drop("_current_version"))
     kept = target.join(batch.select(*keys), on=keys, how="left_anti")
     return kept.unionByName(batch, allowMissingColumns=True)
 

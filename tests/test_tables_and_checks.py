@@ -173,3 +173,27 @@ def test_generators_and_densify(spark):
     events = spark.createDataFrame([(1, "a", 1), (1, "b", 3), (2, "c", 2)], "user_id int, event string, version int")
     kept = TB.deduplicate(events, ["user_id"], [F.col("version").desc()])
     assert sorted((r.user_id, r.event) for r in kept.collect()) == [(1, "b"), (2, "c")]
+
+
+def test_opt_in_behaviours(spark):
+    import datetime as dt
+    from starmart.operators import facts as FX
+    from starmart.operators.dimensions import Calendar
+    from starmart.sources.lake import upsert
+    target = spark.createDataFrame([("a", 5), ("b", 1)], "k string, v int")
+    batch = spark.createDataFrame([("a", 3), ("b", 2), ("c", 1)], "k string, v int")
+    assert sorted(map(tuple, upsert(target, batch, "k", version_col="v").collect())) == [("a", 5), ("b", 2), ("c", 1)]
+    a = spark.createDataFrame([("x",), ("x",), ("y",)], "g string")
+    b = spark.createDataFrame([("x",)], "g string")
+    assert {r.g: r.failures for r in Q.check_equal_rowcount(a, b, ["g"], missing_as_zero=True).collect()} == {"x": 1, "y": 1}
+    df = spark.createDataFrame([("s", 1), ("s", 5), ("s", 5)], "store string, n int")
+    row = TB.pivot_table(df, ["store"], "n", [2], cmp=">", prefix="over_").collect()[0]
+    assert row.over_2 == 2
+    moves = spark.createDataFrame([("p", "s", "IN", 7, dt.datetime(2022, 12, 30)), ("p", "s", "OUT", 2, dt.datetime(2023, 1, 2))],
+                                  "product_id string, store_id string, movement_type string, quantity int, moved_at timestamp")
+    products = spark.createDataFrame([("sk", "p", None)], "product_sk string, product_id string, valid_to timestamp")
+    stores = spark.createDataFrame([("st", "s")], "store_sk string, store_id string")
+    cal = Calendar(dt.date(2023, 1, 1), dt.date(2023, 1, 3))
+    stock = sorted((r.snapshot_date.day, r.end_of_day_stock) for r in
+                   FX.fct_inventory_daily(moves, products, stores, cal, opening_balance=True).collect())
+    assert stock == [(1, 7), (2, 5), (3, 5)]
