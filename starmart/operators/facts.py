@@ -196,7 +196,7 @@ def fct_inventory_daily(movements: DataFrame, dim_product: DataFrame, dim_store:
                         F.coalesce(F.try_element_at("by_day", F.col("snapshot_date")),
                                    F.lit(0)).cast("bigint"))
             .drop("by_day"))
-    running = (Window.partitionBy("product_id", "store_id").orderBy("snapshot_date")
+    running = (Window.partitionBy("pair_hex", "product_id", "store_id").orderBy("snapshot_date")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = F.col("snapshot_date")
     return grid.select(

@@ -30,10 +30,25 @@ PRODUCT_HISTORY_COLUMNS = [
 ]
 
 
+def per_key(key: str) -> Window:
+    """Window partitioned by a record key, led by a 64-bit hash of it.
+
+    Record keys share long text prefixes, which defeats the sorter's 8-byte
+    key prefix; the hash restores it. All history windows use this same
+    specification, so they share one shuffle.
+    """
+    return Window.partitionBy(F.col("_key_hash"), F.col(key))
+
+
+def with_key_hash(df: DataFrame, key: str) -> DataFrame:
+    """Add the ``_key_hash`` column that :func:`per_key` windows partition by."""
+    return df if "_key_hash" in df.columns else df.withColumn("_key_hash", F.xxhash64(key))
+
+
 def _close_chain(versions: DataFrame, key: str, updated_at: str) -> DataFrame:
     """``valid_from`` = update time; ``valid_to`` = the next version's start."""
-    w = Window.partitionBy(key).orderBy(F.col(updated_at))
-    return (versions.withColumn("valid_from", F.col(updated_at))
+    w = per_key(key).orderBy(F.col(updated_at))
+    return (with_key_hash(versions, key).withColumn("valid_from", F.col(updated_at))
             .withColumn("valid_to", F.lead(updated_at).over(w)))
 
 
@@ -46,8 +61,8 @@ def snapshot_history(staged_log: DataFrame, key: str, columns: list[str],
     served again open nothing. Rows without ``updated_at`` are ignored. Both
     windows partition by the record key, so the log is shuffled once.
     """
-    rows = staged_log.where(F.col(updated_at).isNotNull())
-    before = (Window.partitionBy(key).orderBy(F.col(arrival), F.col(updated_at))
+    rows = with_key_hash(staged_log.where(F.col(updated_at).isNotNull()), key)
+    before = (per_key(key).orderBy(F.col(arrival), F.col(updated_at))
               .rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("_seen_max", F.max(updated_at).over(before))
     opened = rows.where(F.col("_seen_max").isNull() | (F.col(updated_at) > F.col("_seen_max")))
@@ -127,8 +142,8 @@ def scd2_apply_changes(history: DataFrame, changes: DataFrame, key: str, columns
     rows = changes.select(F.col(key), F.col(updated_at).alias("_t"), F.lit(1).alias("_is_change"),
                           *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
                           *[F.col(c) for c in changes.columns if c != key])
-    seq = rows.unionByName(seeds, allowMissingColumns=True)
-    before = (Window.partitionBy(key)
+    seq = with_key_hash(rows.unionByName(seeds, allowMissingColumns=True), key)
+    before = (per_key(key)
               .orderBy("_is_change", *[f"_o{i}" for i, _ in enumerate(order)], "_t")
               .rowsBetween(Window.unboundedPreceding, -1))
     opened = (seq.withColumn("_seen_max", F.max("_t").over(before))

@@ -25,7 +25,11 @@ def latest_per_key(df: DataFrame, keys: list[str] | str, order_by: list[str] | s
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
     others = [c for c in df.columns if c not in keys]
     order = F.struct(*[F.col(c) for c in order_by]) if len(order_by) > 1 else F.col(order_by[0])
-    picked = (df.groupBy(*keys)
+    # The kept row is a struct, so Spark aggregates by sorting on the grouping
+    # columns. Record keys share long prefixes ("ORD-0000..."), which defeats
+    # the sorter's 8-byte key prefix; a 64-bit hash of the key grouped first
+    # restores it without changing the groups.
+    picked = (df.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys)
               .agg(F.max_by(F.struct(*[F.col(c) for c in others]), order).alias("_row")))
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
 
