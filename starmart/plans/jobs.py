@@ -70,11 +70,11 @@ def lake_state(spark: SparkSession, root: str) -> DataFrame:
 # history -----------------------------------------------------------------
 
 def snap_customers(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).snap_customers
+    return Warehouse(spark, root, persist={"snap_customers"}).snap_customers
 
 
 def snap_products(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).snap_products
+    return Warehouse(spark, root, persist={"snap_products"}).snap_products
 
 
 def scd2_apply(spark: SparkSession, root: str, cutoff: str = "2025-12-26 00:00:00") -> DataFrame:
@@ -120,23 +120,23 @@ def dim_payment_method(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fct_sales(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).fct_sales
+    return Warehouse(spark, root, persist={"fct_sales"}).fct_sales
 
 
 def fct_payments(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).fct_payments
+    return Warehouse(spark, root, persist={"fct_payments"}).fct_payments
 
 
 def flagged_payments(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).flagged_payments
+    return Warehouse(spark, root, persist={"flagged_payments"}).flagged_payments
 
 
 def fct_inventory_daily(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).fct_inventory_daily
+    return Warehouse(spark, root, persist={"fct_inventory_daily"}).fct_inventory_daily
 
 
 def fct_order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).fct_order_lifecycle
+    return Warehouse(spark, root, persist={"fct_order_lifecycle"}).fct_order_lifecycle
 
 
 def daily_net_movement(spark: SparkSession, root: str) -> DataFrame:

@@ -37,7 +37,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None, *,
                  tables: TableSet | None = None, store: TableStore | None = None,
                  as_of: dt.datetime = DEFAULT_AS_OF, calendar: D.Calendar = D.DEFAULT_CALENDAR,
-                 strict: bool = True, persist: bool = True):
+                 strict: bool = True, persist: bool | set[str] = True):
         apply_defaults(spark)
         self.spark = spark
         self.tables = tables or TableSet(spark, root)
@@ -48,7 +48,8 @@ class Warehouse:
         self.persist = persist
 
     def _publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        return self.store.publish(name, df, partition_by) if self.persist else df
+        wanted = self.persist if isinstance(self.persist, bool) else name in self.persist
+        return self.store.publish(name, df, partition_by) if wanted else df
 
     # staging -------------------------------------------------------------
     def staged(self, entity: str, current: bool = True) -> DataFrame:
