@@ -169,40 +169,66 @@ def segment_migration(dim_customer: DataFrame, sales: DataFrame, orders: DataFra
                       days: int = 90) -> DataFrame:
     """Segment changes with the customer's revenue in the windows around them.
 
-    Sales are first summed per order (one row per order, not per line), then
-    matched to the customer's changes by key and a time band.
+    Revenue before a change counts orders in ``[changed_at - days,
+    changed_at)``, after it ``[changed_at, changed_at + days)``. Orders are
+    first summed per order and per customer-day. Whole days inside a window
+    come from the day sums (at most one row per calendar day and customer),
+    and only the three boundary days are matched order by order, so a
+    customer with very many orders never pairs every order with every change.
     """
     w = Window.partitionBy("customer_id").orderBy("valid_from")
     versions = dim_customer.select(
         "customer_id", "valid_from", "segment",
         F.lag("segment").over(w).alias("from_segment"),
         F.row_number().over(w).alias("_n"))
+    band = F.expr(f"INTERVAL {int(days)} DAYS")
     changes = (versions.where((F.col("_n") > 1) & ~F.col("segment").eqNullSafe(F.col("from_segment")))
                .select("customer_id", F.col("valid_from").alias("changed_at"), "from_segment",
-                       F.col("segment").alias("to_segment")))
+                       F.col("segment").alias("to_segment"))
+               .withColumn("_lo", F.col("changed_at") - band)
+               .withColumn("_hi", F.col("changed_at") + band)
+               .withColumn("_lo_day", F.to_date("_lo"))
+               .withColumn("_c_day", F.to_date("changed_at"))
+               .withColumn("_hi_day", F.to_date("_hi")))
     per_order = (sales.select("customer_sk", "order_id", "revenue")
                  .join(dim_customer.select("customer_sk", "customer_id"), on="customer_sk", how="inner")
                  .join(orders.select("order_id", "ordered_at"), on="order_id", how="inner")
                  .groupBy("customer_id", "order_id", "ordered_at")
-                 .agg(F.sum("revenue").alias("revenue")))
-    band = F.expr(f"INTERVAL {int(days)} DAYS")
+                 .agg(F.sum("revenue").alias("revenue"))
+                 .withColumn("day", F.to_date("ordered_at")))
+    per_day = per_order.groupBy("customer_id", "day").agg(F.sum("revenue").alias("revenue"))
+    keys = ["customer_id", "changed_at"]
+
     c = changes.alias("c")
-    o = per_order.alias("o")
-    cond = ((F.col("c.customer_id") == F.col("o.customer_id"))
-            & (F.col("o.ordered_at") >= F.col("c.changed_at") - band)
-            & (F.col("o.ordered_at") < F.col("c.changed_at") + band))
-    matched = (c.join(o, cond, "left")
-               .groupBy(F.col("c.customer_id").alias("customer_id"), F.col("c.changed_at"),
-                        F.col("c.from_segment"), F.col("c.to_segment"))
-               .agg(F.sum(F.when(F.col("o.ordered_at") < F.col("c.changed_at"), F.col("o.revenue")))
-                    .alias("_before"),
-                    F.sum(F.when(F.col("o.ordered_at") >= F.col("c.changed_at"), F.col("o.revenue")))
-                    .alias("_after")))
+    d = per_day.alias("d")
+    inside = ((F.col("c.customer_id") == F.col("d.customer_id"))
+              & (F.col("d.day") > F.col("c._lo_day")) & (F.col("d.day") < F.col("c._hi_day"))
+              & (F.col("d.day") != F.col("c._c_day")))
+    whole_days = (c.join(d, inside, "inner")
+                  .groupBy(F.col("c.customer_id").alias("customer_id"), F.col("c.changed_at").alias("changed_at"))
+                  .agg(F.sum(F.when(F.col("d.day") < F.col("c._c_day"), F.col("d.revenue"))).alias("_b1"),
+                       F.sum(F.when(F.col("d.day") > F.col("c._c_day"), F.col("d.revenue"))).alias("_a1")))
+
+    edges = changes.select(*keys, "_lo", "_hi", F.explode(F.array_distinct(
+        F.array("_lo_day", "_c_day", "_hi_day"))).alias("day"))
+    at = F.col("ordered_at")
+    boundary = (edges.join(per_order.select("customer_id", "day", "ordered_at", "revenue"),
+                           on=["customer_id", "day"], how="inner")
+                .groupBy(*keys)
+                .agg(F.sum(F.when((at >= F.col("_lo")) & (at < F.col("changed_at")), F.col("revenue")))
+                     .alias("_b2"),
+                     F.sum(F.when((at >= F.col("changed_at")) & (at < F.col("_hi")), F.col("revenue")))
+                     .alias("_a2")))
+
     zero = F.lit(0).cast(SUM_MONEY)
-    return matched.select(
-        "customer_id", "changed_at", "from_segment", "to_segment",
-        F.coalesce(F.col("_before").cast(SUM_MONEY), zero).alias("revenue_before"),
-        F.coalesce(F.col("_after").cast(SUM_MONEY), zero).alias("revenue_after"))
+    out = (changes.select(*keys, "from_segment", "to_segment")
+           .join(whole_days, on=keys, how="left").join(boundary, on=keys, how="left"))
+
+    def total(a, b):
+        return (F.coalesce(F.col(a), zero) + F.coalesce(F.col(b), zero)).cast(SUM_MONEY)
+
+    return out.select("customer_id", "changed_at", "from_segment", "to_segment",
+                      total("_b1", "_b2").alias("revenue_before"), total("_a1", "_a2").alias("revenue_after"))
 
 
 def top_sellers(sales: DataFrame, dim_product: DataFrame, k: int = 20) -> DataFrame:

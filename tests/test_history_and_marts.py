@@ -182,3 +182,26 @@ def test_lifecycle_hours_and_milestones(spark):
     assert o1.hours_to_payment == Decimal("0.2") and o1.hours_to_shipment is None
     assert o1.shipped_date_key is None and o1.customer_sk == "new"
     assert Q.check_milestone_order(FX.fct_order_lifecycle(orders, customers, stores)).count() == 0
+
+
+def test_segment_migration_window_edges(spark):
+    from starmart.operators.reports import segment_migration
+    change = ts(2024, 6, 1, 12)
+    customers = spark.createDataFrame([
+        ("v1", "c1", "retail", ts(2024, 1, 1), change), ("v2", "c1", "vip", change, None),
+        ("w1", "c2", None, ts(2024, 1, 1), ts(2024, 2, 1)), ("w2", "c2", None, ts(2024, 2, 1), None),
+    ], "customer_sk string, customer_id string, segment string, valid_from timestamp, valid_to timestamp")
+    lo, hi = change - dt.timedelta(days=90), change + dt.timedelta(days=90)
+    times = {"o1": lo, "o2": lo - dt.timedelta(microseconds=1), "o3": change - dt.timedelta(days=30),
+             "o4": change, "o5": change + dt.timedelta(days=89, hours=23), "o6": hi,
+             "o7": change - dt.timedelta(microseconds=1)}
+    orders = spark.createDataFrame([(k, v) for k, v in times.items()], "order_id string, ordered_at timestamp")
+    sales = spark.createDataFrame([(f"{k}-{i}", k, "v1" if v < change else "v2", Decimal(10 ** i))
+                                   for i, (k, v) in enumerate(times.items())],
+                                  "order_item_id string, order_id string, customer_sk string, revenue decimal(12,2)")
+    rows = segment_migration(customers, sales, orders).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.customer_id, r.from_segment, r.to_segment) == ("c1", "retail", "vip")
+    # before: o1 (1), o3 (100), o7 (1000000); after: o4 (1000), o5 (10000)
+    assert r.revenue_before == Decimal("1000101.00") and r.revenue_after == Decimal("11000.00")
