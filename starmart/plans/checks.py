@@ -84,7 +84,7 @@ def _stg_models(w: Warehouse) -> dict[str, DataFrame]:
 
 
 def _mart_models(w: Warehouse) -> dict[str, DataFrame]:
-    return {name: getattr(w, name) for name in Warehouse.MARTS}
+    return w.materialize(Warehouse.MARTS)
 
 
 def _check_inputs(spark: SparkSession, root: str) -> Warehouse:

@@ -10,6 +10,7 @@ checks that follow.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,6 +143,19 @@ class Warehouse:
         return self._publish("fct_order_lifecycle", FX.fct_order_lifecycle(
             self.stg_orders, self.dim_customer, self.dim_store, self.calendar))
 
+    def materialize(self, names: list[str], parallel: int = 4) -> dict[str, DataFrame]:
+        """Build (and publish, where configured) several tables at once.
+
+        Shared history is built first; the rest are independent, so their
+        Spark jobs are submitted from a few threads and run side by side,
+        letting small jobs use the slots a large one leaves idle.
+        """
+        shared = ["snap_customers", "snap_products"]
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            list(pool.map(lambda n: getattr(self, n), shared))
+            built = dict(zip(names, pool.map(lambda n: getattr(self, n), names)))
+        return built
+
     MARTS = ["dim_date", "dim_customer", "dim_product", "dim_store", "dim_employee",
              "dim_payment_method", "fct_sales", "fct_payments", "flagged_payments",
              "fct_inventory_daily", "fct_order_lifecycle"]
