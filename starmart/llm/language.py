@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.llm.words import LOWER, mix, slices, text_buffer
 
@@ -98,13 +99,14 @@ def fit(docs: DataFrame, per_language: int = 500, landmarks: int = 60,
     return LanguageModel(languages, (project @ solved).astype(np.float32))
 
 
-def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` (doc_id, text, ...) as doc_id, lang_pred and score (0 to 1).
+def add_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with lang_pred and score (0 to 1), replacing columns of these names.
 
     A text that is null, empty or without any letter is ``und`` with score 0;
     ties go to the language that sorts first. Every row gives one row.
     """
     names = np.array([*model.languages, UNDETERMINED])
+    docs = docs.drop("lang_pred", "score")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,11 +119,12 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     values = presence(texts) @ model.weights
                     best[known] = values.argmax(1)[known]
                     score[known] = values.max(1).clip(0, 1)[known]
-                yield pa.record_batch([part.column("doc_id"), pa.array(names[best], pa.string()),
-                                       pa.array(score)], ["doc_id", "lang_pred", "score"])
+                yield pa.record_batch([*part.columns, pa.array(names[best], pa.string()), pa.array(score)],
+                                      [*part.schema.names, "lang_pred", "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {kind}, lang_pred string, score double")
+    schema = T.StructType([*docs.schema, T.StructField("lang_pred", T.StringType()),
+                           T.StructField("score", T.DoubleType())])
+    return docs.mapInArrow(scored, schema)
 
 
 def held_out() -> Column:
@@ -133,4 +136,4 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learnt from the labelled ones not held out."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     model = fit(docs.where(~held_out()))
-    return predict(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return add_language(docs.select("doc_id", "text"), model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
