@@ -25,9 +25,17 @@ from pyspark.sql import functions as F
 MONEY = "decimal(12,2)"
 
 
-def parse_payload(col: Column | str) -> Column:
-    """Parse a JSON text column into a VARIANT (one parse per record)."""
-    return F.parse_json(F.col(col) if isinstance(col, str) else col)
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?\s?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+
+
+def parse_payload(col: Column | str, strict: bool = True) -> Column:
+    """Parse a JSON text column into a VARIANT (one parse per record).
+
+    Malformed text fails the job, or gives NULL when not ``strict``.
+    """
+    parse = F.parse_json if strict else F.try_parse_json
+    return parse(F.col(col) if isinstance(col, str) else col)
 
 
 def json_text(variant: Column, key: str) -> Column:
@@ -54,6 +62,8 @@ def _try_convert(text: Column, kind: str) -> Column:
     if kind == "int":
         exact = text.try_cast("decimal(38,9)")
         return F.when(exact == F.floor(exact), exact.try_cast("int"))
+    if kind in ("ts", "date"):  # a cast alone also reads "12:30" and "2024"
+        return F.when(text.rlike(ISO_TIME if kind == "ts" else ISO_DATE), text.try_cast(_spark_type(kind)))
     return text.try_cast(_spark_type(kind))
 
 

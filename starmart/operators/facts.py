@@ -23,36 +23,39 @@ SALES_COLUMNS = [
 
 def fct_sales(orders: DataFrame, items: DataFrame, dim_customer: DataFrame,
               dim_product: DataFrame, dim_store: DataFrame, dim_employee: DataFrame,
-              calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+              calendar: Calendar = DEFAULT_CALENDAR, columns: list[str] | None = None) -> DataFrame:
     """One row per line of an active order.
 
     Customer and product are the versions valid at the order time. Revenue is
     the line total; ``discount_amount`` is per unit (price x percent / 100);
     ``gross_profit`` = line total - as-of cost x quantity. Lines of cancelled
-    or unknown orders drop out.
+    or unknown orders drop out. With ``columns`` only these are returned, and
+    dimensions that none of them needs are not read: each line has at most one
+    match, so leaving a lookup out changes no row.
     """
+    wanted = set(columns or SALES_COLUMNS)
     head = active_orders(orders).select(
         "order_id", "customer_id", "store_id", "employee_id", "ordered_at",
         F.col("status").alias("order_status"))
     lines = items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price",
                          "discount_pct", "line_total").join(head, on="order_id", how="inner")
-    lines = point_in_time_join(lines, dim_customer, "customer_id", "ordered_at", ["customer_sk"])
-    lines = point_in_time_join(lines, dim_product, "product_id", "ordered_at",
-                               ["product_sk", F.col("cost_price").alias("_cost")])
-    lines = lookup_keys(lines, dim_store, "store_id", ["store_sk"])
-    lines = lookup_keys(lines, dim_employee, "employee_id", ["employee_sk"])
-    discount = F.round(F.col("unit_price") * F.col("discount_pct") / F.lit(100), 2)
-    profit = F.col("line_total") - F.col("_cost") * F.col("quantity")
-    return lines.select(
-        surrogate_key("order_item_id").alias("sales_sk"), "customer_sk", "product_sk",
-        "store_sk", "employee_sk",
-        date_key("ordered_at", calendar.start, calendar.end).alias("order_date_key"),
-        "order_id", "order_item_id", "quantity", "unit_price", "discount_pct",
-        discount.cast("decimal(12,2)").alias("discount_amount"),
-        F.col("line_total").alias("revenue"),
-        profit.cast("decimal(18,2)").alias("gross_profit"),
-        "order_status",
-    )
+    if "customer_sk" in wanted:
+        lines = point_in_time_join(lines, dim_customer, "customer_id", "ordered_at", ["customer_sk"])
+    if wanted & {"product_sk", "gross_profit"}:
+        lines = point_in_time_join(lines, dim_product, "product_id", "ordered_at",
+                                   ["product_sk", F.col("cost_price").alias("_cost")])
+    if "store_sk" in wanted:
+        lines = lookup_keys(lines, dim_store, "store_id", ["store_sk"])
+    if "employee_sk" in wanted:
+        lines = lookup_keys(lines, dim_employee, "employee_id", ["employee_sk"])
+    made = {
+        "sales_sk": surrogate_key("order_item_id"),
+        "order_date_key": date_key("ordered_at", calendar.start, calendar.end),
+        "discount_amount": F.round(F.col("unit_price") * F.col("discount_pct") / F.lit(100), 2).cast("decimal(12,2)"),
+        "revenue": F.col("line_total"),
+        "gross_profit": (F.col("line_total") - F.col("_cost") * F.col("quantity")).cast("decimal(18,2)"),
+    }
+    return lines.select(*[made.get(c, F.col(c)).alias(c) for c in SALES_COLUMNS if c in wanted])
 
 
 def fct_payments(payments: DataFrame, dim_payment_method: DataFrame, orders: DataFrame,
@@ -117,6 +120,25 @@ def daily_net_movement(movements: DataFrame, signs: dict[str, int] | None = None
                  F.count(F.lit(1)).alias("movements")))
 
 
+def stock_cover_days(movements: DataFrame, as_of: dt.date, calendar: Calendar = DEFAULT_CALENDAR,
+                     days: int = 30) -> DataFrame:
+    """Per product and store ever moved: stock on ``as_of``, recent outflow, days of cover.
+
+    The stock is that of the daily snapshot (net movements since the calendar
+    starts), summed directly instead of building the daily grid. Outflow counts
+    movements typed exactly ``OUT`` in the last ``days`` days; cover is NULL
+    without any.
+    """
+    day = F.to_date("moved_at")
+    counted = day.between(F.lit(calendar.start), F.lit(as_of))
+    recent = day.between(F.lit(as_of - dt.timedelta(days=days - 1)), F.lit(as_of)) & (F.col("movement_type") == "OUT")
+    pairs = movements.groupBy("product_id", "store_id").agg(
+        F.coalesce(F.sum(F.when(counted, signed_quantity(None, 1))), F.lit(0)).cast("bigint").alias("end_of_day_stock"),
+        F.coalesce(F.sum(F.when(recent, F.col("quantity"))), F.lit(0)).cast("bigint").alias("outflow_30d"))
+    cover = F.col("end_of_day_stock") / (F.col("outflow_30d").cast("double") / F.lit(float(days)))
+    return pairs.withColumn("cover_days", F.when(F.col("outflow_30d") > 0, cover))
+
+
 def calendar_days(calendar: Calendar):
     """The calendar as a constant array of (day, day_hex) structs, where
     ``day_hex`` is ``yyyymmdd`` in 8 lowercase hex digits."""

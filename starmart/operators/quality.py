@@ -404,7 +404,7 @@ def quality_summary(counts: DataFrame, thresholds: dict | None = None) -> DataFr
 def enforce(summary: DataFrame) -> DataFrame:
     """Fail the job when any check has status ``error``; return the summary."""
     errors = summary.where(F.col("status") == "error").select("model", "column_name", "test", "failures")
-    bad = errors.limit(20).collect()
+    bad = errors.collect()  # one row per declared check at most
     if bad:
         listed = "; ".join(f"{r.model}.{r.column_name}:{r.test}={r.failures}" for r in bad)
         raise QualityGateError(f"quality checks failed: {listed}")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import new_run_dir
+
 
 def running_totals(df: DataFrame, order: list[Column], sums: dict[str, Column],
                    row_number: str | None = None, partitions: int | None = None) -> DataFrame:
@@ -26,7 +28,11 @@ def running_totals(df: DataFrame, order: list[Column], sums: dict[str, Column],
     if row_number:
         measures[row_number] = F.lit(1).cast("bigint")
     staged = df.select("*", *[c.alias(f"_m_{k}") for k, c in measures.items()])
-    ranged = staged.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # Range bounds come from a sample, so two evaluations can cut the rows
+    # differently. The tagged rows are written once for both uses below.
+    path = new_run_dir(spark, "ranking")
+    staged.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     local = Window.partitionBy("_part").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     with_local = ranged.select("*", *[F.sum(f"_m_{k}").over(local).alias(f"_l_{k}")

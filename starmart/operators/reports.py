@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.measures import rounded_ratio
 from starmart.operators.ranking import competition_rank, running_totals
 
 SUM_MONEY = "decimal(22,2)"
@@ -41,6 +42,21 @@ def revenue_by_store(sales: DataFrame, dim_store: DataFrame, dim_date: DataFrame
             .orderBy(F.col("total_revenue").desc_nulls_last(), "store_name", "city"))
 
 
+def revenue_by_store_month(sales: DataFrame, dim_store: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Revenue and distinct orders per store and calendar month, months without sales included."""
+    month = F.date_format("calendar_date", "yyyy-MM").alias("year_month")
+    per_month = (sales.join(F.broadcast(dim_date.select(F.col("date_key").alias("order_date_key"), month)), "order_date_key")
+                 .groupBy("store_sk", "year_month")
+                 .agg(F.sum("revenue").alias("revenue"), F.count_distinct("order_id").alias("orders")))
+    months = dim_date.select(month).distinct().agg(F.sort_array(F.collect_list("year_month")).alias("months"))
+    grid = (dim_store.crossJoin(F.broadcast(months))  # one row: the calendar's months
+            .select("store_sk", "store_id", "store_name", "city", F.explode("months").alias("year_month")))
+    return grid.join(per_month, ["store_sk", "year_month"], "left").select(
+        "store_id", "store_name", "city", "year_month",
+        F.coalesce("revenue", F.lit(0)).cast(SUM_MONEY).alias("total_revenue"),
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("total_orders"))
+
+
 def segment_breakdown(sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Customers, revenue and average line revenue per current segment."""
     current = dim_customer.where(F.col("is_current")).select("customer_sk", "customer_id", "segment")
@@ -48,7 +64,8 @@ def segment_breakdown(sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
     return (joined.groupBy("segment")
             .agg(F.count_distinct("customer_id").alias("customers"),
                  F.sum("revenue").cast(SUM_MONEY).alias("total_revenue"),
-                 F.round(F.avg("revenue"), 2).cast("decimal(16,2)").alias("avg_order_value"))
+                 rounded_ratio(F.sum("revenue"), F.count("revenue").cast("decimal(20,0)"), 2, "decimal(16,2)")
+                 .alias("avg_order_value"))
             .orderBy(F.col("total_revenue").desc_nulls_last(), "segment"))
 
 
@@ -82,9 +99,8 @@ def category_performance(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
                 F.count_distinct("order_id").alias("orders"),
                 F.sum(F.col("quantity").cast("bigint")).alias("units"),
                 F.sum("gross_profit").cast("decimal(28,2)").alias("gross_profit")))
-    share = F.when(F.col("revenue") != 0,
-                   F.round(F.col("gross_profit") * F.lit(100) / F.col("revenue"), 2))
-    return agg.withColumn("margin_pct", share.cast("decimal(12,2)"))
+    return agg.withColumn("margin_pct", rounded_ratio(F.col("gross_profit") * 100, F.col("revenue"), 2,
+                                                      "decimal(12,2)"))
 
 
 def product_pareto(sales: DataFrame, dim_product: DataFrame) -> DataFrame:

@@ -155,11 +155,13 @@ def stage_json(raw: DataFrame, fields: list[Field], strict: bool = True,
     """Extract, convert, rename and default the fields of JSON records.
 
     ``strict`` fails the job on a value that cannot be read as its kind;
-    otherwise records holding such a value are left out (they are listed by
+    otherwise records holding such a value, or no JSON, are left out (they are listed by
     :func:`starmart.operators.quality.quarantine_unparsable`).
     """
     v = F.col("_v")
-    parsed = raw.select(parse_payload(payload).alias("_v"), "_extracted_at")
+    parsed = raw.select(parse_payload(payload, strict).alias("_v"), "_extracted_at")
+    if not strict:
+        parsed = parsed.where("_v is not null")
     texts = {f.column: json_text(v, f.key) for f in fields}
     cols = []
     for f in fields:

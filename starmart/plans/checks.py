@@ -253,11 +253,10 @@ def warehouse_checks(w: Warehouse, thresholds: dict | None = None) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, root: str, thresholds: dict | None = None,
-                    fail_on_error: bool = False) -> DataFrame:
-    """Write the summary of all checks; optionally fail on an error status.
+                    fail_on_error: bool = True) -> DataFrame:
+    """Write the summary of all checks, then fail on an error status by default.
 
-    The published summary is returned either way, so a failed gate can be
-    inspected; the daily batch (:func:`starmart.plans.batch.build_warehouse`)
+    The summary is published either way, so a failed gate can be inspected; the daily batch (:func:`starmart.plans.batch.build_warehouse`)
     runs the gate.
     """
     w = Warehouse(spark, root)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators import facts as FX
 from starmart.operators import history as H
 from starmart.operators import reports as R
 from starmart.operators import staging as S
@@ -154,12 +155,22 @@ def _report_inputs(spark: SparkSession, root: str) -> Warehouse:
 
 def revenue_by_store(spark: SparkSession, root: str) -> DataFrame:
     w = _report_inputs(spark, root)
-    return R.revenue_by_store(w.fct_sales, w.dim_store, w.dim_date, w.as_of.date())
+    return R.revenue_by_store(w.sales("store_sk", "order_date_key", "order_id", "revenue"), w.dim_store, w.dim_date, w.as_of.date())
+
+
+def revenue_by_store_month(spark: SparkSession, root: str) -> DataFrame:
+    w = _report_inputs(spark, root)
+    return R.revenue_by_store_month(w.sales("store_sk", "order_date_key", "order_id", "revenue"), w.dim_store, w.dim_date)
+
+
+def stock_cover_days(spark: SparkSession, root: str) -> DataFrame:
+    w = _report_inputs(spark, root)
+    return FX.stock_cover_days(w.stg_inventory_movements, w.as_of.date(), w.calendar)
 
 
 def segment_breakdown(spark: SparkSession, root: str) -> DataFrame:
     w = _report_inputs(spark, root)
-    return R.segment_breakdown(w.fct_sales, w.dim_customer)
+    return R.segment_breakdown(w.sales("customer_sk", "revenue"), w.dim_customer)
 
 
 def payment_method_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -173,22 +184,22 @@ def payment_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def category_performance(spark: SparkSession, root: str) -> DataFrame:
     w = _report_inputs(spark, root)
-    return R.category_performance(w.fct_sales, w.dim_product)
+    return R.category_performance(w.sales("product_sk", "order_id", "quantity", "revenue", "gross_profit"), w.dim_product)
 
 
 def product_pareto(spark: SparkSession, root: str) -> DataFrame:
     w = _report_inputs(spark, root)
-    return R.product_pareto(w.fct_sales, w.dim_product)
+    return R.product_pareto(w.sales("product_sk", "revenue"), w.dim_product)
 
 
 def revenue_trend(spark: SparkSession, root: str) -> DataFrame:
     w = _report_inputs(spark, root)
-    return R.revenue_trend(w.fct_sales, w.dim_store, w.dim_date)
+    return R.revenue_trend(w.sales("store_sk", "order_date_key", "revenue"), w.dim_store, w.dim_date)
 
 
 def revenue_by_calendar_part(spark: SparkSession, root: str) -> DataFrame:
     w = _report_inputs(spark, root)
-    return R.revenue_by_calendar_part(w.fct_sales, w.dim_date)
+    return R.revenue_by_calendar_part(w.sales("order_date_key", "order_id", "revenue"), w.dim_date)
 
 
 def customer_behaviour(spark: SparkSession, root: str) -> DataFrame:

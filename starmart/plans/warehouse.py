@@ -122,6 +122,11 @@ class Warehouse:
             self.stg_orders, self.stg_order_items, self.dim_customer, self.dim_product,
             self.dim_store, self.dim_employee, self.calendar))
 
+    def sales(self, *columns: str) -> DataFrame:
+        """Some columns of the sales fact, built from only the logs they need."""
+        return FX.fct_sales(self.stg_orders, self.stg_order_items, self.dim_customer, self.dim_product,
+                            self.dim_store, self.dim_employee, self.calendar, list(columns))
+
     @cached_property
     def fct_payments(self) -> DataFrame:
         return self._publish("fct_payments", FX.fct_payments(

@@ -10,6 +10,8 @@ processes what is there and stops, as a scheduled run would.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,12 @@ from starmart.operators.joins import current_version_join
 from starmart.plans.warehouse import Warehouse
 from starmart.session import new_run_dir
 from starmart.sources import pages as P
-from starmart.sources.lake import lake_state, latest_per_key, upsert
+from starmart.sources.lake import lake_state, latest_per_key
 from starmart.sources.sinks import TableStore
 from starmart.sources.tables import ENTITIES, ENTITY_KEYS, TableSet, raw_table_name
 
-LANDED_ORDER = ["_extracted_at", "_page_id", "_position"]
+# Landed records beat those of the extract logs, whose rows have no page.
+LANDED_ORDER = ["_landed", "_extracted_at", "_page_id", "_position"]
 
 
 def _batch_version(batch_id: int) -> str:
@@ -42,13 +45,13 @@ def landed_with_order(pages: DataFrame) -> DataFrame:
     return best.select("entity", "record_key", F.col("_w.record").alias("raw_data"),
                        updated.try_cast("timestamp").alias("updated_at"),
                        F.col("_w.fetched_at").alias("_extracted_at"),
-                       F.col("_w.page_id").alias("_page_id"), F.col("_w.position").alias("_position"))
+                       F.lit(True).alias("_landed"), F.col("_w.page_id").alias("_page_id"),
+                       F.col("_w.position").alias("_position"))
 
 
-def _merge_landed(previous: DataFrame | None, new: DataFrame) -> DataFrame:
+def _merge_landed(lake: DataFrame, new: DataFrame) -> DataFrame:
     """Keep, per key, the record served last, whichever batch carried it."""
-    both = new if previous is None else previous.unionByName(new)
-    return latest_per_key(both, ["entity", "record_key"], LANDED_ORDER)
+    return latest_per_key(lake.unionByName(new, allowMissingColumns=True), ["entity", "record_key"], LANDED_ORDER)
 
 
 def _read_stream(spark: SparkSession, root: str, name: str, max_files: int | None):
@@ -56,8 +59,9 @@ def _read_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
     reader = spark.readStream.schema(static.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # The source watches the folder; only this table's files are taken.
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    # A pattern that fits just this dataset takes one file as well as a folder
+    # of part files; files added to the folder later are read on the next run.
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def _run(stream: DataFrame, fn, checkpoint: str) -> None:
@@ -72,28 +76,27 @@ def stream_upsert(spark: SparkSession, root: str, state_dir: str | None = None,
                   max_files: int | None = None) -> DataFrame:
     """Land API pages as a stream; the final lake state of every entity.
 
-    Each micro-batch lands its pages on the state left by earlier batches and
-    then advances the cursors. Pass the same ``state_dir`` to resume.
+    Each micro-batch writes every entity's lake table anew with its pages
+    landed, and then advances the cursors. Pass the same ``state_dir`` to resume.
     """
     tables = TableSet(spark, root)
     state_dir = state_dir or new_run_dir(spark, "stream_upsert")
     store = TableStore(spark, f"{state_dir}/tables")
+    lakes = reduce(DataFrame.unionByName,
+                   [P.lake_as_landed(e, lake_state(tables.raw(e), ENTITY_KEYS[e])) for e in ENTITIES])
+    lakes = lakes.withColumn("_landed", F.lit(False))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         version = _batch_version(batch_id)
-        previous = store.read_before("landed", version)
-        store.publish("landed", _merge_landed(previous, landed_with_order(batch)), version=version)
+        previous = store.read_before("lake", version)
+        merged = _merge_landed(lakes if previous is None else previous, landed_with_order(batch))
+        store.publish("lake", merged, partition_by=["entity"], version=version)
         cursors = store.read_before("extract_cursors", version)
         cursors = tables["extract_cursors"] if cursors is None else cursors
         store.publish("extract_cursors", P.advance_cursors(cursors, batch), version=version)
 
     _run(_read_stream(spark, root, "api_pages", max_files), land, f"{state_dir}/checkpoint")
-    lakes = {e: lake_state(tables.raw(e), ENTITY_KEYS[e]) for e in ENTITIES}
-    landed = store.read("landed").select(*P.LANDED_COLUMNS) if store.exists("landed") else None
-    current = P.land_pages(lakes, tables["api_pages"].limit(0))
-    if landed is None:
-        return current
-    return upsert(current, landed, ["entity", "record_key"]).select(*P.LANDED_COLUMNS)
+    return (store.read("lake") if store.exists("lake") else lakes).select(*P.LANDED_COLUMNS)
 
 
 def _history_stream(spark: SparkSession, root: str, entity: str, store: TableStore,

@@ -109,7 +109,7 @@ def test_suite_counts_agree_with_single_checks(spark, sf0001):
 
 
 def test_build_warehouse_counts_match_marts(spark, sf0001):
-    counts = {r.table_name: r.row_count for r in batch.build_warehouse(spark, sf0001).collect()}
+    counts = {r.table_name: r.row_count for r in batch.build_warehouse(spark, sf0001, fail_on_error=False).collect()}
     assert len(counts) == 11 and counts["dim_date"] == 1096
     tables = TableSet(spark, sf0001)
     lakes = {e: lake_state(tables.raw(e), ENTITY_KEYS[e]) for e in ENTITY_KEYS}
