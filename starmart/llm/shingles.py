@@ -10,6 +10,8 @@ import pyarrow as pa
 from starmart.llm.words import Words, mix, range_hashes
 
 GROWTH = 1.5  # ratio of a size band's bounds
+SPARE = 4  # one spare group of partitions for so many needed ones
+SKETCH_BITS = 512
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -42,13 +44,18 @@ def size_band(band: int) -> tuple[int, int]:
 
 
 @lru_cache(maxsize=1024)
-def partition_cuts(band: int, percent: int) -> np.ndarray | None:
-    """Inner bounds of a band's hash partitions, three to a group (None: one partition)."""
+def partition_cuts(band: int, percent: int) -> tuple[np.ndarray | None, int]:
+    """Inner bounds of a band's hash partitions, three to a group, and the number of spare groups.
+
+    No bounds (None) mean a single partition: partners are equal.
+    """
     most = (100 - percent) * 2 * size_band(band)[1] // (100 + percent)
     if most == 0:
-        return None
-    parts = 3 * (most // 2 + 1)
-    return np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+        return None, 0
+    needed = most // 2 + 1
+    spare = needed // SPARE
+    parts = 3 * (needed + spare)
+    return np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts), spare
 
 
 def signatures(values: np.ndarray, percent: int) -> np.ndarray:
@@ -60,6 +67,12 @@ def signatures(values: np.ndarray, percent: int) -> np.ndarray:
     groups that one of them holds at most one difference: two of its three
     partitions are equal, and each pair of partitions is one signature. A set
     also gives the signatures of the next band when a partner can lie there.
+
+    Pairs of partitions with few elements would match unrelated sets. With
+    ``s`` spare groups, partners agree in at least ``s + 1`` groups, so each set
+    leaves out pairs below a bar that at most ``s`` of its groups fall under.
+    Equal pairs hold equally many elements: one that passes the higher bar of
+    two partners passes the lower one too, and stays common to both.
     """
     n = len(values)
     if not n:
@@ -72,12 +85,35 @@ def signatures(values: np.ndarray, percent: int) -> np.ndarray:
     np.cumsum(mix(values), out=sums[1:])
     out = []
     for b in (band, band + 1) if reaches_next else (band,):
-        cuts = partition_cuts(b, percent)
+        cuts, spare = partition_cuts(b, percent)
         if cuts is None:
-            pairs = sums[-1:]
+            pairs, counts = sums[-1:], np.full((1, 1), n)
         else:
             at = np.concatenate([[0], np.searchsorted(values, cuts), [n]])
             parts = mix(sums[at[1:]] - sums[at[:-1]]).reshape(-1, 3)
             pairs = (parts + np.roll(parts, 1, axis=1) * np.uint64(3)).ravel()
-        out.append(mix(pairs ^ mix(np.arange(len(pairs), dtype=np.uint64) + np.uint64(b << 40))))
+            counts = np.diff(at).reshape(-1, 3)
+            counts = counts + np.roll(counts, 1, axis=1)
+        bar = np.partition(counts.min(axis=1), spare)[spare]
+        signed = mix(pairs ^ mix(np.arange(len(pairs), dtype=np.uint64) + np.uint64(b << 40)))
+        out.append(signed[counts.ravel() >= bar])
     return np.concatenate(out)
+
+
+def parity_sketch(values: np.ndarray) -> bytes:
+    """For each cell of a fixed split of all hashes, whether the set holds an odd number of them.
+
+    Sketches differ in no more bits than the sets differ in elements.
+    """
+    cells = (values & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=SKETCH_BITS) & 1 == 1).tobytes()
+
+
+def may_link(sizes: np.ndarray, sketches: np.ndarray, one: int, percent: int) -> np.ndarray:
+    """Which sets can overlap with set ``one`` by ``percent`` %, as far as sizes and sketches tell.
+
+    ``sketches`` has one row of 64-bit words for each set. Never False for a true link.
+    """
+    differ = np.bitwise_count(sketches ^ sketches[one]).sum(axis=1, dtype=np.int64)
+    small, large = np.minimum(sizes, sizes[one]), np.maximum(sizes, sizes[one])
+    return (differ * (100 + percent) <= (100 - percent) * (small + large)) & (small * 100 >= large * percent)

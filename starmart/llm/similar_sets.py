@@ -5,11 +5,15 @@ Documents link when the intersection of their word-shingle sets holds at least
 common signature group. The groups are joined into candidate clusters, and
 each cluster's sets are compared exactly. The result is the same as that of
 comparing all pairs; no pairs are written out.
+
+Long passages that many documents share put unrelated sets into one signature
+group. Small sketches tell most of them apart before groups are joined, so
+clusters stay close to the true groups at any size of the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
-from starmart.llm.shingles import set_hash, shingle_sets, signatures
+from starmart.llm.shingles import SKETCH_BITS, may_link, parity_sketch, set_hash, shingle_sets, signatures
 from starmart.llm.storage import stored
 from starmart.llm.words import slices
 
@@ -25,23 +29,104 @@ CLUSTER_LIMIT = 4000  # sets that one task compares; larger clusters are split
 PIVOTS = 200  # sets of a large cluster that all its others meet in one round
 
 
-def shingle_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (null for an empty set) and signatures of each row."""
+def shingle_table(docs: DataFrame, size: int) -> DataFrame:
+    """doc_id, n_shingles, set_id (null for an empty set) and sketch of each row."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), size)
-                signed = [signatures(s, percent).view(np.int64) for s in sets]
-                ends = np.cumsum([0, *map(len, signed)], dtype=np.int32)
                 yield pa.record_batch([
                     part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([np.uint64(set_hash(s)).astype(np.int64) if len(s) else None for s in sets], pa.int64()),
-                    pa.ListArray.from_arrays(ends, np.concatenate(signed or [np.zeros(0, np.int64)]))],
-                    ["doc_id", "n_shingles", "set_id", "signatures"])
+                    pa.array([parity_sketch(s) for s in sets], pa.binary())],
+                    ["doc_id", "n_shingles", "set_id", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        rows, "doc_id long, n_shingles long, set_id long, signatures array<long>")
+        rows, "doc_id long, n_shingles long, set_id long, sketch binary")
+
+
+def signature_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """One row (doc_id, signature) for each signature of each document."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                signed = [signatures(s, percent).view(np.int64) for s in shingle_sets(part.column("text"), size)]
+                ids = np.repeat(np.asarray(part.column("doc_id")), [len(s) for s in signed])
+                yield pa.record_batch([pa.array(ids, pa.int64()),
+                                       pa.array(np.concatenate(signed or [np.zeros(0, np.int64)]))],
+                                      ["doc_id", "signature"])
+
+    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, signature long")
+
+
+def candidate_edges(docs: DataFrame, table: DataFrame, size: int, percent: int, limit: int) -> DataFrame:
+    """Edges (a, b) between set_ids that connect all linked sets, and few others.
+
+    Rows travel with their doc_id, which compresses well. Signatures with the
+    same documents count once. Groups of more than ``limit`` documents are
+    joined without a look at the sketches.
+    """
+    same = Window.partitionBy("signature")
+    groups = (signature_table(docs, size, percent)
+              .select("doc_id", F.count("*").over(same).alias("n"),
+                      F.bit_xor(F.xxhash64("doc_id")).over(same).alias("group"))
+              .where("n > 1").distinct())
+    members = stored(groups.join(table, "doc_id").select("group", "n", "set_id", "n_shingles", "sketch").distinct(),
+                     "candidates")
+
+    def joined(sets: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        ids, sizes = np.array([s[0] for s in sets]), np.array([s[1] for s in sets])
+        sketches = np.frombuffer(b"".join(s[2] for s in sets), np.uint64).reshape(-1, SKETCH_BITS // 64)
+
+        def near(pivot: int) -> tuple[np.ndarray, np.ndarray]:
+            linked = may_link(sizes, sketches, pivot, percent)
+            return linked, linked
+
+        return pa.record_batch([pa.array(ids), pa.array(ids[merged(len(ids), near)])], ["a", "b"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, []
+        for batch in batches:
+            found = []
+            for group, *member in zip(*(column.to_pylist() for column in batch.columns)):
+                if group != current and held:
+                    found.append(joined(held))
+                    held = []
+                current = group
+                held.append(member)
+            yield from pa.Table.from_batches(found).combine_chunks().to_batches() if found else []
+        if held:
+            yield joined(held)
+
+    near = (members.where(F.col("n") <= limit).repartition("group").sortWithinPartitions("group")
+            .select("group", "set_id", "n_shingles", "sketch").mapInArrow(rows, "a long, b long"))
+    large = members.where(F.col("n") > limit).select("group", "set_id")
+    return near.unionByName(large.join(large.groupBy("group").agg(F.min("set_id").alias("b")), "group")
+                            .select(F.col("set_id").alias("a"), "b"))
+
+
+def merged(n: int, links: Callable[[int], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each of ``n`` sets, the index of the first set of its linked group.
+
+    ``links`` tells which sets link with a given one, and how close each is.
+    Pairs inside one group need no comparison, and of two groups only one has
+    to meet the rest. So all sets outside the largest group take a turn as
+    pivot, and groups that hang together are settled after a few turns.
+    """
+    group, waiting, pivot = np.arange(n), np.ones(n, bool), 0
+    first = True
+    while True:
+        linked, closeness = links(pivot)
+        waiting[pivot] = False
+        joined = np.isin(group, group[linked])
+        group[joined] = group[joined].min()
+        left = np.flatnonzero(waiting & (group != np.bincount(group).argmax()))
+        if not len(left):
+            return group
+        pivot = int(np.where(waiting, closeness, -1).argmax()) if first else int(left[0])
+        first = False
 
 
 def links_from(pivot: int, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, n: int,
@@ -54,28 +139,16 @@ def links_from(pivot: int, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarr
 
 
 def link_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each non-empty set, the index of the first set of its linked group.
-
-    Pairs inside one group need no comparison, and of two groups only one has
-    to meet the rest. So all sets outside the largest group take a turn as
-    pivot, and groups that hang together are settled after a few turns.
-    """
+    """For each non-empty set, the index of the first set of its linked group."""
     values, flat = np.unique(np.concatenate(sets), return_inverse=True)
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    group, waiting, pivot = np.arange(len(sets)), np.ones(len(sets), bool), 0
-    nearest = True
-    while True:
+
+    def exact(pivot: int) -> tuple[np.ndarray, np.ndarray]:
         linked, shared = links_from(pivot, flat, starts, sizes, len(values), percent)
-        waiting[pivot] = False
-        joined = np.isin(group, group[linked])
-        group[joined] = group[joined].min()
-        largest = np.bincount(group).argmax()
-        left = np.flatnonzero(waiting & (group != largest))
-        if not len(left):
-            return group
-        closest = int(np.where(waiting, shared / (sizes + sizes[pivot] - shared), -1).argmax())
-        pivot, nearest = (closest, False) if nearest else (int(left[0]), False)
+        return linked, shared / (sizes + sizes[pivot] - shared)
+
+    return merged(len(sets), exact)
 
 
 def _compare_clusters(members: DataFrame, size: int, percent: int) -> DataFrame:
@@ -187,10 +260,8 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90,
     ``docs`` are ignored; doc_id identifies a row. Sets are identified by
     64-bit hashes.
     """
-    table = stored(shingle_table(docs, size, percent), "shingles")
-    signed = table.select("set_id", F.explode("signatures").alias("signature"))
-    edges = (signed.select("set_id", F.min("set_id").over(Window.partitionBy("signature")).alias("b"))
-             .where("set_id <> b").select(F.col("set_id").alias("a"), "b"))
+    table = stored(shingle_table(docs, size), "shingles")
+    edges = candidate_edges(docs, table, size, percent, cluster_limit)
     clusters = connected_components(edges).toDF("set_id", "cluster")
 
     first = table.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))

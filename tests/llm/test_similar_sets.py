@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from starmart.llm import similar_sets
-from starmart.llm.shingles import shingle_sets, signatures
+from starmart.llm.shingles import may_link, parity_sketch, shingle_sets, signatures
 
 
 def invented_texts(seed: int) -> list[str | None]:
@@ -47,16 +48,22 @@ def test_same_as_all_pairs(spark, seed, percent, limit):
     assert len(found) == len(texts)
 
 
-def test_linked_sets_share_a_signature():
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_a_signature_and_pass_the_sketches(percent):
     pick = random.Random(5)
-    for _ in range(300):
+    lost, linked = (100 - percent) / 250, 0
+    for _ in range(600):
         n = pick.randrange(1, 400)
         base = [f"w{pick.randrange(10**6)}" for _ in range(n)]
-        other = [w for w in base if pick.random() > 0.04] + [f"y{i}" for i in range(pick.randrange(0, 1 + n // 30))]
+        other = [w for w in base if pick.random() > lost] + [f"y{i}" for i in range(pick.randrange(0, 1 + int(n * lost)))]
         a, b = shingle_sets(pa.array([" ".join(base), " ".join(other)]), 1)
         shared = len(set(a.tolist()) & set(b.tolist()))
-        if 100 * shared >= 90 * (len(a) + len(b) - shared):
-            assert set(signatures(a, 90).tolist()) & set(signatures(b, 90).tolist())
+        if len(a) and len(b) and 100 * shared >= percent * (len(a) + len(b) - shared):
+            linked += 1
+            assert set(signatures(a, percent).tolist()) & set(signatures(b, percent).tolist())
+            sketches = np.frombuffer(parity_sketch(a) + parity_sketch(b), np.uint64).reshape(2, -1)
+            assert may_link(np.array([len(a), len(b)]), sketches, 0, percent).all()
+    assert linked > 300
 
 
 def test_empty_table(spark):
