@@ -11,7 +11,7 @@ from starmart.llm.words import Words, mix, range_hashes
 
 GROWTH = 1.5  # ratio of a size band's bounds
 SPARE = 4  # one spare group of partitions for so many needed ones
-SKETCH_BITS = 512
+SKETCH_BITS = (1 << 9, 1 << 14)  # shortest and longest sketch
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -101,12 +101,21 @@ def signatures(values: np.ndarray, percent: int) -> np.ndarray:
 
 
 def parity_sketch(values: np.ndarray) -> bytes:
-    """For each cell of a fixed split of all hashes, whether the set holds an odd number of them.
+    """For each cell of a split of all hashes, whether the set holds an odd number of them.
 
-    Sketches differ in no more bits than the sets differ in elements.
+    Sketches differ in no more bits than the sets differ in elements. There are
+    at least as many cells as elements (up to the longest sketch), as fewer could
+    not tell unrelated large sets apart.
     """
-    cells = (values & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-    return np.packbits(np.bincount(cells, minlength=SKETCH_BITS) & 1 == 1).tobytes()
+    n_cells = min(max(SKETCH_BITS[0], 1 << len(values).bit_length()), SKETCH_BITS[1])
+    cells = (values & np.uint64(n_cells - 1)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=n_cells) & 1 == 1).tobytes()
+
+
+def same_length(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of 64-bit words, folded to the length of the shortest."""
+    words = min(map(len, sketches)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, words), axis=0) for s in sketches])
 
 
 def may_link(sizes: np.ndarray, sketches: np.ndarray, one: int, percent: int) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
-from starmart.llm.shingles import SKETCH_BITS, may_link, parity_sketch, set_hash, shingle_sets, signatures
+from starmart.llm.shingles import may_link, parity_sketch, same_length, set_hash, shingle_sets, signatures
 from starmart.llm.storage import stored
 from starmart.llm.words import slices
 
@@ -65,7 +65,7 @@ def candidate_edges(docs: DataFrame, table: DataFrame, size: int, percent: int,
     """Edges (a, b) between set_ids that connect all linked sets, and few others.
 
     Rows travel with their doc_id, which compresses well. Signatures with the
-    same documents count once. Groups of more than ``limit`` documents are
+    same documents count once, and one document stands for all with its set. Groups of more than ``limit`` documents are
     joined without a look at the sketches.
     """
     same = Window.partitionBy("signature")
@@ -73,12 +73,13 @@ def candidate_edges(docs: DataFrame, table: DataFrame, size: int, percent: int,
               .select("doc_id", F.count("*").over(same).alias("n"),
                       F.bit_xor(F.xxhash64("doc_id")).over(same).alias("group"))
               .where("n > 1").distinct())
-    members = stored(groups.join(table, "doc_id").select("group", "n", "set_id", "n_shingles", "sketch").distinct(),
-                     "candidates")
+    sets = table.where("set_id is not null").groupBy("set_id").agg(
+        F.min_by(F.struct("doc_id", "n_shingles", "sketch"), "doc_id").alias("first")).select("set_id", "first.*")
+    members = stored(groups.join(sets, "doc_id").select("group", "n", "set_id", "n_shingles", "sketch"), "candidates")
 
     def joined(sets: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         ids, sizes = np.array([s[0] for s in sets]), np.array([s[1] for s in sets])
-        sketches = np.frombuffer(b"".join(s[2] for s in sets), np.uint64).reshape(-1, SKETCH_BITS // 64)
+        sketches = same_length([s[2] for s in sets])
 
         def near(pivot: int) -> tuple[np.ndarray, np.ndarray]:
             linked = may_link(sizes, sketches, pivot, percent)

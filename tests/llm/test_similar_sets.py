@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from starmart.llm import similar_sets
-from starmart.llm.shingles import may_link, parity_sketch, shingle_sets, signatures
+from starmart.llm.shingles import may_link, parity_sketch, same_length, shingle_sets, signatures
 
 
 def invented_texts(seed: int) -> list[str | None]:
@@ -61,10 +61,19 @@ def test_linked_sets_share_a_signature_and_pass_the_sketches(percent):
         if len(a) and len(b) and 100 * shared >= percent * (len(a) + len(b) - shared):
             linked += 1
             assert set(signatures(a, percent).tolist()) & set(signatures(b, percent).tolist())
-            sketches = np.frombuffer(parity_sketch(a) + parity_sketch(b), np.uint64).reshape(2, -1)
+            sketches = same_length([parity_sketch(a), parity_sketch(b)])
             assert may_link(np.array([len(a), len(b)]), sketches, 0, percent).all()
     assert linked > 300
 
 
+def test_sketches_tell_unrelated_sets_of_any_size_apart():
+    pick = np.random.default_rng(3)
+    for n in (100, 1000, 5000, 20000):
+        sets = [pick.integers(0, 1 << 63, size, dtype=np.uint64) for size in (n, n, n * 11 // 10)]
+        sets.append(np.concatenate([sets[0][n // 20:], sets[1][:n // 20]]))  # a near copy of the first
+        linked = may_link(np.array([len(s) for s in sets]), same_length([parity_sketch(s) for s in sets]), 0, 80)
+        assert linked.tolist() == [True, False, False, True]
+
+
 def test_empty_table(spark):
     assert similar_sets.link_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
