@@ -59,20 +59,28 @@ def fct_sales(orders: DataFrame, items: DataFrame, dim_customer: DataFrame,
 
 
 def fct_payments(payments: DataFrame, dim_payment_method: DataFrame, orders: DataFrame,
-                 dim_store: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+                 dim_store: DataFrame, calendar: Calendar = DEFAULT_CALENDAR,
+                 columns: list[str] | None = None) -> DataFrame:
     """Valid payments with method, payment date and store keys and a refund flag.
 
     The store comes through the payment's order (cancelled orders included);
-    a payment is never dropped for a missing order, store or method.
+    a payment is never dropped for a missing order, store or method. With
+    ``columns`` only these are returned and lookups that none needs are left out.
     """
-    valid = payments.where(F.col("payment_flag") == "valid")
-    out = lookup_keys(valid, dim_payment_method, "payment_method_id", ["payment_method_sk"])
-    order_store = (orders.select("order_id", F.col("store_id").alias("_order_store"))
-                   .join(dim_store.select(F.col("store_id").alias("_order_store"), "store_sk"),
-                         on="_order_store", how="inner")
-                   .select("order_id", "store_sk"))
-    out = lookup_keys(out, order_store, "order_id", ["store_sk"])
-    return out.select(
+    out = payments.where(F.col("payment_flag") == "valid")
+    if columns is None or "payment_method_sk" in columns:
+        out = lookup_keys(out, dim_payment_method, "payment_method_id", ["payment_method_sk"])
+    else:
+        out = out.withColumn("payment_method_sk", F.lit(None).cast("string"))
+    if columns is None or "store_sk" in columns:
+        order_store = (orders.select("order_id", F.col("store_id").alias("_order_store"))
+                       .join(dim_store.select(F.col("store_id").alias("_order_store"), "store_sk"),
+                             on="_order_store", how="inner")
+                       .select("order_id", "store_sk"))
+        out = lookup_keys(out, order_store, "order_id", ["store_sk"])
+    else:
+        out = out.withColumn("store_sk", F.lit(None).cast("string"))
+    out = out.select(
         surrogate_key("payment_id").alias("payment_sk"), "payment_method_sk",
         date_key("paid_at", calendar.start, calendar.end).alias("payment_date_key"),
         "store_sk", "payment_id", "order_id", "customer_id", "amount_paid", "currency",
@@ -80,6 +88,7 @@ def fct_payments(payments: DataFrame, dim_payment_method: DataFrame, orders: Dat
         F.coalesce(F.col("amount_paid") < 0, F.lit(False)).alias("is_refund"),
         "paid_at",
     )
+    return out.select(*columns) if columns else out
 
 
 def flagged_payments(payments: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -197,6 +197,17 @@ def check_recency(latest_by_source: DataFrame, as_of: dt.datetime, hours: int =
     return latest_by_source.where(F.col("latest") < bound)
 
 
+def check_recency_by_group(df: DataFrame, column: str, by: str, as_of: dt.date, days: int = 7) -> DataFrame:
+    """Groups whose latest ``column`` falls on a date before ``as_of - days``.
+
+    Only dates are compared, so the time of day never matters. NULL times are
+    ignored; a group without any other time passes. NULL is a group of its own.
+    """
+    threshold = F.lit(as_of - dt.timedelta(days=days))
+    latest = df.groupBy(by).agg(F.to_date(F.max(column)).alias("latest_date"))
+    return latest.where(F.col("latest_date") < threshold).withColumn("threshold", threshold)
+
+
 def latest_times(tables: dict[str, DataFrame], column: str, name: str = "entity") -> DataFrame:
     """One row per table: its name and greatest ``column`` (one aggregate each)."""
     parts = [df.agg(F.max(column).alias("latest")).select(F.lit(n).alias(name), "latest")

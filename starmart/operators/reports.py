@@ -352,3 +352,86 @@ def approx_customer_reach(sales: DataFrame, dim_customer: DataFrame, dim_store:
                  F.approx_count_distinct("customer_id", relative_sd).cast("double")
                  .alias("approx_customers")))
 
+
+def reconcile_payments(orders: DataFrame, payments: DataFrame, flagged: DataFrame,
+                       currency: str = "NGN") -> DataFrame:
+    """Each order's total against the money received for it.
+
+    One row per order id found in orders, valid payments or the quarantine;
+    payments without an order id share one row. The three inputs are stacked and
+    aggregated once, so an id with very many payments is reduced before the
+    shuffle. Only payments in the home ``currency`` enter the sums.
+    """
+    home = F.coalesce(F.upper(F.trim("currency")) == currency, F.lit(False))
+    received = payments.select(
+        "order_id",
+        F.when(home & ~F.col("is_refund") & (F.col("payment_status") == "paid"), F.col("amount_paid")).alias("paid"),
+        F.when(home & F.col("is_refund"), F.col("amount_paid")).alias("refunded"),
+        (~home).cast("int").alias("foreign"))
+    known = orders.select("order_id", F.lit(True).alias("known"), F.col("is_deleted").alias("is_cancelled"), "total_amount")
+    rows = (known.unionByName(received, allowMissingColumns=True)
+            .unionByName(flagged.select("order_id", F.lit(1).alias("flagged")), allowMissingColumns=True))
+
+    def total(column: str):
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    balance = F.col("balance")
+    return (rows.groupBy("order_id")
+            .agg(F.coalesce(F.max("known"), F.lit(False)).alias("known_order"),
+                 F.max("is_cancelled").alias("is_cancelled"), F.max("total_amount").alias("total_amount"),
+                 total("paid").cast(SUM_MONEY).alias("paid"), total("refunded").cast(SUM_MONEY).alias("refunded"),
+                 total("foreign").cast("bigint").alias("foreign_payments"),
+                 total("flagged").cast("bigint").alias("flagged"))
+            .withColumn("balance", (F.col("total_amount") - F.col("paid")).cast("decimal(23,2)"))
+            .withColumn("outcome", F.when(balance == 0, "settled").when(balance > 0, "underpaid")
+                        .when(balance < 0, "overpaid")))
+
+
+def fulfilment_times(lifecycle: DataFrame, dim_store: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Exact median hours between milestones per store and month of the order.
+
+    Percentiles interpolate between neighbours. Hours have one decimal place, so
+    Spark keeps one counter per distinct value, however many orders a store has.
+    """
+    month = dim_date.select(F.col("date_key").alias("order_date_key"),
+                            F.date_format("calendar_date", "yyyy-MM").alias("year_month"))
+    joined = (lifecycle.join(F.broadcast(month), "order_date_key")
+              .join(dim_store.select("store_sk", "store_id"), "store_sk"))
+
+    def percentile(column: str, share: float):
+        return F.percentile(F.col(column).cast("double"), F.lit(share))
+
+    return joined.groupBy("store_id", "year_month").agg(
+        F.count("*").alias("orders"), F.count_if("is_cancelled").alias("cancelled"),
+        F.count("delivered_at").alias("delivered"),
+        percentile("hours_to_payment", 0.5).alias("median_to_payment"),
+        percentile("hours_to_shipment", 0.5).alias("median_to_shipment"),
+        percentile("hours_to_delivery", 0.5).alias("median_to_delivery"),
+        percentile("total_hours", 0.9).alias("p90_total"))
+
+
+def cohort_retention(sales: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """How many customers of each first-purchase quarter buy again in later ones.
+
+    Sales shrink to one row per customer and quarter first; cohorts are found on
+    those rows.
+    """
+    quarter = dim_date.select(F.col("date_key").alias("order_date_key"),
+                              (F.year("calendar_date") * 4 + F.quarter("calendar_date") - 1).alias("quarter"))
+    per_customer = (sales.join(F.broadcast(quarter), "order_date_key")
+                    .join(dim_customer.select("customer_sk", "customer_id"), "customer_sk")
+                    .groupBy("customer_id", "quarter")
+                    .agg(F.count_distinct("order_id").alias("orders"), F.sum("revenue").alias("revenue")))
+    first = F.min("quarter").over(Window.partitionBy("customer_id"))
+    counted = (per_customer.withColumn("first", first).groupBy("first", "quarter")
+               .agg(F.count("*").alias("customers"), F.sum("orders").alias("orders"),
+                    F.sum("revenue").cast(SUM_MONEY).alias("revenue")))
+    size = F.max(F.when(F.col("quarter") == F.col("first"), F.col("customers"))).over(Window.partitionBy("first"))
+
+    def label(column: str):
+        return F.format_string("Q%d %d", F.col(column) % 4 + 1, F.floor(F.col(column) / 4))
+
+    return counted.withColumn("cohort_size", size).select(
+        label("first").alias("cohort"), label("quarter").alias("year_quarter"),
+        (F.col("quarter") - F.col("first")).alias("quarters_since"), "cohort_size", "customers",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"), "orders", "revenue")

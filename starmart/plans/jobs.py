@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import facts as FX
 from starmart.operators import history as H
+from starmart.operators import quality as Q
 from starmart.operators import reports as R
 from starmart.operators import staging as S
 from starmart.plans.warehouse import Warehouse
@@ -175,7 +176,7 @@ def segment_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_method_usage(spark: SparkSession, root: str) -> DataFrame:
     w = _report_inputs(spark, root)
-    return R.payment_method_usage(w.fct_payments, w.dim_payment_method)
+    return R.payment_method_usage(w.payments("payment_method_sk", "amount_paid", "is_refund"), w.dim_payment_method)
 
 
 def payment_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -228,7 +229,7 @@ def discontinued_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_mix(spark: SparkSession, root: str) -> DataFrame:
     w = _report_inputs(spark, root)
-    return R.payment_mix(w.fct_payments, w.dim_payment_method)
+    return R.payment_mix(w.payments("payment_method_sk", "amount_paid", "is_refund"), w.dim_payment_method)
 
 
 def anomaly_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -242,3 +243,26 @@ def paid_without_timestamp(spark: SparkSession, root: str) -> DataFrame:
 def approx_customer_reach(spark: SparkSession, root: str) -> DataFrame:
     w = _report_inputs(spark, root)
     return R.approx_customer_reach(w.fct_sales, w.dim_customer, w.dim_store, w.dim_date)
+
+
+def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+    w = _report_inputs(spark, root)
+    payments = w.payments("order_id", "amount_paid", "currency", "payment_status", "is_refund")
+    return R.reconcile_payments(w.stg_orders, payments, w.flagged_payments)
+
+
+def fulfilment_times(spark: SparkSession, root: str) -> DataFrame:
+    w = _report_inputs(spark, root)
+    return R.fulfilment_times(w.fct_order_lifecycle, w.dim_store, w.dim_date)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    w = _report_inputs(spark, root)
+    return R.cohort_retention(w.sales("customer_sk", "order_date_key", "order_id", "revenue"), w.dim_customer, w.dim_date)
+
+
+def silent_stores(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Stores whose latest order is more than ``days`` days old."""
+    w = _report_inputs(spark, root)
+    found = Q.check_recency_by_group(w.stg_orders, "ordered_at", "store_id", w.as_of.date(), days)
+    return found.withColumnRenamed("latest_date", "latest_order_date")

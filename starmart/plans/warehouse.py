@@ -133,6 +133,11 @@ class Warehouse:
             self.stg_payments, self.dim_payment_method, self.stg_orders, self.dim_store,
             self.calendar))
 
+    def payments(self, *columns: str) -> DataFrame:
+        """Some columns of the payment fact, built from only the logs they need."""
+        return FX.fct_payments(self.stg_payments, self.dim_payment_method, self.stg_orders, self.dim_store,
+                               self.calendar, list(columns))
+
     @cached_property
     def flagged_payments(self) -> DataFrame:
         return self._publish("flagged_payments",
