@@ -11,6 +11,7 @@ import tiktoken
 # How texts are cut before merging: contractions, then letters, digits or
 # other signs with the space before them, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+MARKER = "<|endoftext|>"  # the vocabulary's one added token; its id follows the last rank
 CACHED_WORDS = 400_000
 _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|$)")
 
@@ -28,7 +29,8 @@ class Encoder(dict):
         super().__init__()
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-        self._bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
+                                      special_tokens={MARKER: len(ranks)})
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -37,7 +39,7 @@ class Encoder(dict):
         return ids
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._bpe.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self._bpe.encode(text, allowed_special={MARKER}), "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         if not text:

@@ -13,12 +13,12 @@ from starmart.llm.tokens import Encoder
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
 ODD_TEXTS = [None, "", " ", "a", "a b", "a  b", " a b ", "a \n b\n\nc", "don't stop 12,5 %", " x   y", "\0 a",
-             "<|endoftext|> as text", "über 世界 \U0001F600", "tab\tand \t more  ", "word " * 3000]
+             "<|endoftext|> as text", "in<|endoftext|>side, and <|endoftext|>", "a  <|endoftext|>  b<|endoftext",
+             "über 世界 \U0001F600", "tab\tand \t more  ", "word " * 3000]
 
 
 def plain_ids(text):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
