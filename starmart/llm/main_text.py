@@ -2,8 +2,9 @@
 
 Each paragraph gives points for its length and its commas to the containers
 around it. A container's points are discounted by the share of its text that is
-links. The best container is kept, with siblings that score well themselves;
-navigation, forms, notices, adverts and comments are left out before.
+links. The best container is kept, with siblings that score well themselves.
+Navigation, forms, notices, adverts and comments are left out before, unless one
+of them turns out to wrap the page's article.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
           "header", "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table",
           "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
 PARAGRAPHS = {"p", "pre", "td", "blockquote", "li", "dd"}
-DROPPED = {"head", "script", "style", "noscript", "template", "nav", "header", "footer", "aside", "form", "button",
-           "select", "textarea", "iframe", "object", "svg", "canvas", "dialog", "menu", "audio", "video"}
-DROPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
+DROPPED = {"head", "script", "style", "noscript", "template", "button", "select", "textarea", "iframe", "object",
+           "svg", "canvas", "audio", "video"}
+IN_HEAD = {"title", "script", "style", "noscript", "template", "object"} | EMPTY
+ASIDES = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
+ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
 # Words in class or id that mark a part as something other than the article.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|"
@@ -39,14 +42,20 @@ SCOPES = {"table", "td", "th", "ul", "ol", "dl", "body", "html", "article", "sec
 
 
 class Node:
-    __slots__ = ("tag", "parts", "parent", "weight", "points", "length", "linked")
+    __slots__ = ("tag", "parts", "parent", "weight", "aside", "points", "length", "linked")
 
-    def __init__(self, tag: str, parent: Node | None, weight: float):
-        self.tag, self.parent, self.weight = tag, parent, weight
+    def __init__(self, tag: str, parent: Node | None, weight: float, aside: bool = False):
+        self.tag, self.parent, self.weight, self.aside = tag, parent, weight, aside
         self.parts: list[Node | str] = []
         self.points, self.length, self.linked = 0.0, 0, 0
 
 
+def _upwards(node: Node | None) -> Iterator[Node]:
+    while node:
+        yield node
+        node = node.parent
+
+
 class Tree(HTMLParser):
     """A tolerant tree of the elements that can hold article text."""
 
@@ -56,6 +65,8 @@ class Tree(HTMLParser):
         self.skipped: list[str] = []  # open elements from a dropped one on
 
     def handle_starttag(self, tag, attrs):
+        if self.skipped == ["head"] and tag not in IN_HEAD:
+            self.skipped.clear()  # </head> may be omitted
         if self.skipped:
             if tag not in EMPTY:
                 self.skipped.append(tag)
@@ -69,14 +80,19 @@ class Tree(HTMLParser):
         given = dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''}".lower()
         article = tag in ("article", "main", "body", "html") or ARTICLE_NAMES.search(names)
-        if (tag in DROPPED or (given.get("role") or "").lower() in DROPPED_ROLES or "hidden" in given
-                or not article and ASIDE_NAMES.search(names)):
+        if tag in DROPPED:
             self.skipped.append(tag)
             return
-        node = Node(tag, self.at, 25 if article and tag not in ("body", "html") else 0)
+        aside = (tag in ASIDES and not (tag == "header" and self._in_article())
+                 or (given.get("role") or "").lower() in ASIDE_ROLES or "hidden" in given
+                 or not article and ASIDE_NAMES.search(names) is not None)
+        node = Node(tag, self.at, 25 if article and tag not in ("body", "html") else 0, aside)
         self.at.parts.append(node)
         self.at = node
 
+    def _in_article(self) -> bool:
+        return any(n.tag == "article" for n in _upwards(self.at))
+
     def _end(self, tags: set[str], until: set[str]) -> None:
         node = self.at
         while node.parent and node.tag not in until:
@@ -97,27 +113,67 @@ class Tree(HTMLParser):
             self.at.parts.append(data)
 
 
-def _score(root: Node) -> Node:
-    """Fill in points and text lengths, children first; return the best container."""
-    order, best = [root], root
+def _measure(root: Node) -> list[Node]:
+    """Fill in points and text lengths, which asides keep to themselves; return all nodes, parents first."""
+    order = [root]
     for node in order:
         order += [p for p in node.parts if isinstance(p, Node)]
+        node.points, node.length, node.linked = 0.0, 0, 0
     for node in reversed(order):
         own = [p for p in node.parts if isinstance(p, str)]
         node.length += sum(len(p.strip()) for p in own)
         if node.tag == "a":
             node.linked = node.length
+        if node.aside or not node.parent:
+            continue
         if node.length and (node.tag in PARAGRAPHS or node.tag == "div" and any(p.strip() for p in own)):
             commas = sum(p.count(",") for p in own)
             points = 1 + commas + min(node.length / 100, 3)
-            if node.parent:
-                node.parent.points += points
-                if node.parent.parent:
-                    node.parent.parent.points += points / 2
-        if node.parent:
-            node.parent.length += node.length
-            node.parent.linked += node.linked
+            node.parent.points += points
+            if node.parent.parent and not node.parent.aside:
+                node.parent.parent.points += points / 2
+        node.parent.length += node.length
+        node.parent.linked += node.linked
+    return order
+
+
+def _unmark_wrapper(order: list[Node]) -> bool:
+    """Unmark the aside that wraps the page's article, if one does; return whether.
+
+    It holds an article longer than all text outside asides, or most of the
+    page's text, links not counted. An article elsewhere, however short, rules
+    that out. Outer asides go first, so comments never win against the article
+    they stand below.
+    """
+    def text(node):
+        return node.length - node.linked
+
+    outside = text(order[0])
+    asides = [n for n in order if n.aside and text(n) > outside]
+    if not asides:
+        return False
+    articles = [(n, next((a for a in _upwards(n) if a.aside), None)) for n in order
+                if n.tag in ("article", "main") and text(n)]
+    asides.sort(key=lambda n: (sum(a.aside for a in _upwards(n)), -text(n)))
+    for node in asides:
+        around = list(_upwards(node))
+        if any(within is None and n not in around for n, within in articles):
+            continue
+        if text(node) > 3 * outside or any(within is node and text(n) > outside for n, within in articles):
+            for n in around:
+                n.aside = False
+            return True
+    return False
+
+
+def _best(order: list[Node]) -> Node:
+    """The container with the most points, discounted by its share of links."""
+    best = order[0]
+    hidden = set()
     for node in order:
+        if node.aside or id(node.parent) in hidden:
+            hidden.add(id(node))
+            continue
         node.points = (node.points + node.weight) * (1 - node.linked / max(node.length, 1)) if node.length else 0.0
         if node.points > best.points and node.tag in BLOCKS - PARAGRAPHS | {"td"}:
             best = node
@@ -140,6 +196,9 @@ def _blocks(start: Node) -> list[str]:
             close()
         elif isinstance(item, str):
             text.append(item)
+        elif item.aside:
+            if item.tag in BLOCKS:
+                close()
         else:
             if item.tag in BLOCKS:
                 close()
@@ -156,12 +215,15 @@ def main_text(html: str | None) -> str:
     tree = Tree()
     tree.feed(html)
     tree.close()
-    best = _score(tree.root)
+    order = _measure(tree.root)
+    if _unmark_wrapper(order):
+        order = _measure(tree.root)
+    best = _best(order)
     if best.parent is None:
         kept = [best]
     else:
         enough = max(10, best.points / 5)
-        kept = [n for n in best.parent.parts if n is best or isinstance(n, Node) and (
+        kept = [n for n in best.parent.parts if n is best or isinstance(n, Node) and not n.aside and (
             n.points >= enough or n.tag == "p" and n.length > 80 and n.linked < n.length / 4)]
     return " ".join(block for node in kept for block in _blocks(node))
 

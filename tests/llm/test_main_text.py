@@ -20,6 +20,12 @@ LONG = "Some words, and some more, that make a sentence of a usual length for an
     (f"<script>var t='</p><p>{LONG}</p>'</script><style>p{{}}</style><!-- <p>no</p> --><main><p>{LONG}</p></main>", LONG),
     (f"<article><p>{LONG}</p><form><p>Name, mail, {LONG}</p></form><aside>{LONG}</aside><p>End.</p></article>",
      f"{LONG} End."),
+    (f"<html><head><title>t</title><meta charset=utf-8><body><p>{LONG}</p>", LONG),
+    (f"<head><title>t</title><article><p>{LONG}</p></article>", LONG),
+    (f"<div class='layout has-sidebar'><article><p>{LONG}</p></article><div class='sidebar'><p>{LONG} {LONG}</p></div></div>"
+     "<div><p>Imprint.</p></div>", LONG),
+    (f"<form id=page><div class='with menu'><div><p>{LONG}</p><p>{LONG}</p></div></div></form>", f"{LONG} {LONG}"),
+    (f"<article><p>Short.</p></article><div class='comments'><article><p>{LONG}</p></article></div>", "Short."),
     (f"<table><tr><td><a href=x>menu</a><td><p>{LONG}</p><p>{LONG}</p></table>", f"{LONG} {LONG}"),
 ])
 def test_pages(html, text):
