@@ -2,9 +2,10 @@
 
 Each paragraph gives points for its length and its commas to the containers
 around it. A container's points are discounted by the share of its text that is
-links. The best container is kept, with siblings that score well themselves.
-Navigation, forms, notices, adverts and comments are left out before, unless one
-of them turns out to wrap the page's article.
+links. From the best container the article is widened to the containers marked
+as article or content around it, and all their blocks are kept. Navigation,
+forms, notices, adverts and comments are left out before, unless one of them
+turns out to wrap the page's article.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ DROPPED = {"head", "script", "style", "noscript", "template", "button", "select"
            "svg", "canvas", "audio", "video"}
 IN_HEAD = {"title", "script", "style", "noscript", "template", "object"} | EMPTY
 ASIDES = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
 # Words in class or id that mark a part as something other than the article.
 ASIDE_NAMES = re.compile(
@@ -180,6 +182,28 @@ def _best(order: list[Node]) -> Node:
     return best
 
 
+def _beside(inner: Node, enough: float) -> list[Node | str]:
+    """The parts of the container around ``inner`` that belong to it: no runs or blocks of links."""
+    kept, run = [], []
+
+    def close():
+        length = sum(len(p.strip()) if isinstance(p, str) else p.length for p in run)
+        if length and sum(p.linked for p in run if isinstance(p, Node)) < length / 2:
+            kept.extend(run)
+        run.clear()
+
+    for part in inner.parent.parts:
+        if isinstance(part, str) or part.tag not in BLOCKS:
+            run.append(part)
+            continue
+        close()
+        if part is inner or part.tag in HEADINGS or part.length and part.linked < part.length / 2 and (
+                part.weight or part.tag in PARAGRAPHS or part.points >= enough):
+            kept.append(part)
+    close()
+    return kept
+
+
 def _blocks(start: Node) -> list[str]:
     """The text of each block below ``start`` in page order, white space as one space."""
     out, text, stack = [], [], [start]
@@ -219,13 +243,15 @@ def main_text(html: str | None) -> str:
     if _unmark_wrapper(order):
         order = _measure(tree.root)
     best = _best(order)
-    if best.parent is None:
-        kept = [best]
-    else:
-        enough = max(10, best.points / 5)
-        kept = [n for n in best.parent.parts if n is best or isinstance(n, Node) and not n.aside and (
-            n.points >= enough or n.tag == "p" and n.length > 80 and n.linked < n.length / 4)]
-    return " ".join(block for node in kept for block in _blocks(node))
+    marked = [n for n in _upwards(best) if n.weight]
+    top = marked[-1] if marked else best
+    if top.parent is None:
+        kept = [top]
+    else:  # without a marked container, any paragraph beside the best one counts
+        kept = _beside(top, max(10, best.points / 5) if marked else 1)
+    article = Node("div", None, 0)
+    article.parts = kept
+    return " ".join(_blocks(article))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ LONG = "Some words, and some more, that make a sentence of a usual length for an
     (f"<script>var t='</p><p>{LONG}</p>'</script><style>p{{}}</style><!-- <p>no</p> --><main><p>{LONG}</p></main>", LONG),
     (f"<article><p>{LONG}</p><form><p>Name, mail, {LONG}</p></form><aside>{LONG}</aside><p>End.</p></article>",
      f"{LONG} End."),
+    (f"<article><h1>Title</h1><section>{f'<p>{LONG}</p>' * 40}</section><section><p>Last, but short.</p></section></article>",
+     f"Title {' '.join([LONG] * 40)} Last, but short."),
+    (f"<article><header><h1>Title</h1></header><div class='entry-content'><p>{LONG}</p></div></article>", f"Title {LONG}"),
+    (f"<div><h1>Title</h1>Bare <b>text</b>.<div>{f'<p>{LONG}</p>' * 9}</div><div><p>End.</p></div></div>",
+     f"Title Bare text. {' '.join([LONG] * 9)} End."),
     (f"<html><head><title>t</title><meta charset=utf-8><body><p>{LONG}</p>", LONG),
     (f"<head><title>t</title><article><p>{LONG}</p></article>", LONG),
     (f"<div class='layout has-sidebar'><article><p>{LONG}</p></article><div class='sidebar'><p>{LONG} {LONG}</p></div></div>"
