@@ -5,7 +5,8 @@ their counts (a blended-spectrum presence kernel, cosine-normalised). One
 ridge regression per language is fitted in the space that a set of landmark
 texts spans (Nystroem approximation). The kernel is an inner product of
 presence vectors, so landmarks and regression weights fold into one matrix,
-and scoring a batch of whole texts is one matrix product.
+and scoring a batch of whole texts is one matrix product. Long texts are
+scored piece by piece, as presence alone says little about them.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from starmart.llm.words import LOWER, mix, slices, text_buffer
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3, 4)  # n-gram lengths, in bytes of the lower-cased text
 BUCKETS = 1 << 13
+PIECE = 1 << 14  # bytes; the n-grams of much longer texts would fill all buckets
 
 
 @dataclass(frozen=True)
@@ -35,19 +37,42 @@ class LanguageModel:
 
 
 def presence(texts: pa.Array) -> np.ndarray:
-    """One row per text: which hashed n-grams occur in it, scaled to length 1."""
+    """One row per text: which hashed n-grams occur in it, scaled to length 1.
+
+    A text of more than ``PIECE`` bytes has the mean of the rows of its equal
+    pieces, so its score is the mean of their scores.
+    """
     raw, at = text_buffer(texts)
-    raw = LOWER[raw].astype(np.uint64)
-    row = np.repeat(np.arange(len(texts)), np.diff(at))
-    seen = np.zeros((len(texts), BUCKETS), np.float32)
-    grams = np.zeros(len(raw), np.uint64)
+    size = np.diff(at)
+    pieces = np.maximum(-(-size // PIECE), 1)
+    text = np.repeat(np.arange(len(texts)), pieces)
+    nth = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    bounds = np.append(at[text] + nth * size[text] // pieces[text], len(raw))
+    rows = np.zeros((len(texts), BUCKETS), np.float32)
+    for first in range(0, len(text), 256):  # work arrays stay small however long a text is
+        own = text[first:first + 256]
+        cuts = bounds[first:first + len(own) + 1]
+        seen = _seen(raw, cuts, at[own + 1])
+        seen /= np.sqrt(np.maximum(seen.sum(1, keepdims=True), 1))
+        new = np.flatnonzero(np.diff(own, prepend=-1))
+        rows[own[new]] += np.add.reduceat(seen, new) if len(new) < len(own) else seen
+    return rows / pieces[:, None].astype(np.float32)
+
+
+def _seen(raw: np.ndarray, cuts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """1 for each n-gram that starts between two ``cuts`` and lies before the end of its text."""
+    seen = np.zeros((len(ends), BUCKETS), np.float32)
+    data = LOWER[raw[cuts[0]:cuts[-1] + max(ORDERS) - 1]].astype(np.uint64)
+    row = np.repeat(np.arange(len(ends)), np.diff(cuts))
+    room = np.repeat(ends, np.diff(cuts)) - cuts[0] - np.arange(len(row))
+    grams = np.zeros(len(data), np.uint64)
     for n in range(1, max(ORDERS) + 1):
-        grams = grams[:len(raw) - n + 1] * np.uint64(257) + raw[n - 1:] + np.uint64(1)
+        grams = grams[:max(len(data) - n + 1, 0)] * np.uint64(257) + data[n - 1:] + np.uint64(1)
         if n in ORDERS and len(grams):
-            inside = row[:len(grams)] == row[n - 1:]
-            bucket = (mix(grams) >> np.uint64(40)).astype(np.int64) % BUCKETS
-            seen[row[:len(grams)][inside], bucket[inside]] = 1
-    return seen / np.sqrt(np.maximum(seen.sum(1, keepdims=True), 1))
+            inside = np.flatnonzero(room[:len(grams)] >= n)
+            bucket = (mix(grams[inside]) >> np.uint64(40)).astype(np.int64) % BUCKETS
+            seen[row[inside], bucket] = 1
+    return seen
 
 
 def has_letter(texts: pa.Array) -> np.ndarray:
@@ -74,18 +99,23 @@ def fit(docs: DataFrame, per_language: int = 500, landmarks: int = 60,
         for batch in batches:
             for part in slices(batch, "text", rows=256):
                 if part.num_rows:
-                    bits = np.packbits(presence(part.column("text")) > 0, axis=1)
-                    yield pa.record_batch([part.column("lang"), part.column("_rank"),
-                                           pa.array([b.tobytes() for b in bits], pa.binary())],
-                                          ["lang", "rank", "bits"])
+                    found = presence(part.column("text"))
+                    whole = np.diff(text_buffer(part.column("text"))[1]) <= PIECE
+                    packed = [(np.packbits(x > 0) if one else x).tobytes() for x, one in zip(found, whole)]
+                    yield pa.record_batch([part.column("lang"), part.column("_rank"), pa.array(packed, pa.binary())],
+                                          ["lang", "rank", "packed"])
 
-    sample = sorted(rows.mapInArrow(vectors, "lang string, rank int, bits binary").collect())
+    sample = sorted(rows.mapInArrow(vectors, "lang string, rank int, packed binary").collect())
     languages = sorted({r.lang for r in sample})
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
-    x = np.unpackbits(np.frombuffer(b"".join(r.bits for r in sample), np.uint8)
-                      .reshape(len(sample), -1), axis=1).astype(np.float64)
-    x /= np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
+    x = np.empty((len(sample), BUCKETS))
+    for row, r in zip(x, sample):
+        if len(r.packed) == BUCKETS // 8:  # a text of one piece
+            row[:] = np.unpackbits(np.frombuffer(r.packed, np.uint8))
+            row /= np.sqrt(max(row.sum(), 1))
+        else:
+            row[:] = np.frombuffer(r.packed, np.float32)
     y = np.array([[r.lang == language for language in languages] for r in sample], float)
     marks = x[[r.rank <= landmarks for r in sample]]
     values, basis = np.linalg.eigh(marks @ marks.T)

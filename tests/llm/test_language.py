@@ -1,5 +1,7 @@
 """Accuracy on documents kept out of training, and texts without any language."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from starmart.llm.language import add_language, fit, identify_languages
@@ -18,3 +20,19 @@ def test_odd_texts(spark):
     found = {r.doc_id: (r.lang_pred, 0 <= r.score <= 1) for r in add_language(docs, fit(docs)).collect()}
     assert found == {1: ("und", True), 2: ("und", True), 3: ("und", True), 4: ("x", True)}
     assert add_language(docs.limit(0), fit(docs.limit(0))).collect() == []
+
+
+def test_very_long_texts_keep_their_language(spark):
+    # Made-up languages: words over mostly different letters, with enough n-grams to fill every bucket.
+    pick = random.Random(5)
+
+    def prose(letters, words):
+        return " ".join("".join(pick.choices(letters, k=pick.randint(2, 9))) for _ in range(words))
+
+    kinds = {"x": "abcdefghijklmnopqr", "y": "ijklmnopqrstuvwxyz"}
+    known = spark.createDataFrame([(i, prose(kinds[k], 200), k) for i, k in enumerate("xy" * 30)],
+                                  "doc_id long, text string, lang string")
+    long = spark.createDataFrame([(k, prose(kinds[k], 400_000)) for k in kinds], "lang string, text string")
+    found = {r.lang: (r.lang_pred, r.score) for r in add_language(long, fit(known)).drop("text").collect()}
+    assert {k: v[0] for k, v in found.items()} == {"x": "x", "y": "y"}
+    assert min(v[1] for v in found.values()) > 0.6
