@@ -1,12 +1,10 @@
 """Removal of long passages that occur more than once in a corpus.
 
-Documents are parsed as in relative Lempel-Ziv compression: each is factored
-against the passages of all others. Content-defined anchors cut the text that
-may repeat into phrases. The index of phrases serves as the reference, one copy
-of each repeated phrase standing for the rest. Runs of phrases found there are
-factors. At factor boundaries, where a phrase matches only in part, every
-window of the required length is looked up on its own, so the result equals
-that of comparing all windows of all documents.
+Content-defined anchors (the smallest hash in each window) cut the text that may
+repeat into phrases, at the same places in every copy. Phrases with equal hashes
+are repeats as a whole. Where a phrase matches only in part, and in one copy of
+each repeated phrase, every window of the required length is looked up on its
+own, so the result equals that of comparing all windows of all documents.
 """
 
 from __future__ import annotations
