@@ -15,6 +15,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.session import is_local, local_path
+
+
+def _read_blocks(blocks: DataFrame, size: int) -> DataFrame:
+    """file, block and ids (the block's bytes) for rows of file, length and block."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, length, block in zip(*(batch.column(c).to_pylist() for c in ("file", "length", "block"))):
+                with open(local_path(file), "rb") as ids:
+                    ids.seek(block * size)
+                    data = ids.read(min(size, length - block * size))
+                yield pa.record_batch([pa.array([file]), pa.array([block]), pa.array([data], pa.binary())],
+                                      ["file", "block", "ids"])
+
+    tasks = blocks.sparkSession.sparkContext.defaultParallelism * 4
+    return blocks.repartition(tasks, "file", "block").mapInArrow(rows, "file string, block long, ids binary")
+
 
 def document_lengths(spark: SparkSession, path: str, separator: int, id_type: str = "<u2",
                      block_ids: int = 1 << 20) -> DataFrame:
@@ -22,14 +40,21 @@ def document_lengths(spark: SparkSession, path: str, separator: int, id_type: st
 
     Returns file, document (its number in the file from 0), start (ids before
     it), n_tokens (without the separator) and ended (false for ids after the
-    last separator). A file is read by one task and holds at most 2 GB; blocks
-    are searched by vectorised comparison. An empty file has no documents.
+    last separator). Each block is read on its own, so files can have any size,
+    if all machines reach ``path`` as a mounted folder. In other stores a file
+    is read whole, by one task, and holds at most 2 GB. An empty file has no
+    documents.
     """
     width = np.dtype(id_type).itemsize
     files = spark.read.format("binaryFile").option("pathGlobFilter", "[!_.]*").load(path).where("length > 0")
-    blocks = (files.select("path", "content", F.explode(F.expr(f"sequence(0L, (length - 1) div {block_ids * width})")).alias("block"))
-              .select(F.col("path").alias("file"), "block",
-                      F.expr(f"substring(content, cast(block * {block_ids * width} + 1 as int), {block_ids * width})").alias("ids")))
+    size = block_ids * width
+    number = F.explode(F.expr(f"sequence(0L, (length - 1) div {size})")).alias("block")
+    ids = F.expr(f"substring(content, cast(block * {size} + 1 as int), {size})")
+    first = files.select("path").first()
+    if first is None or is_local(first.path):
+        blocks = _read_blocks(files.select(F.col("path").alias("file"), "length", number), size)
+    else:
+        blocks = files.select("path", "content", number).select(F.col("path").alias("file"), "block", ids.alias("ids"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,3 +19,13 @@ def test_same_as_a_plain_split(spark, tmp_path, block):
                 start, number = at + 1, number + 1
     found = document_lengths(spark, str(tmp_path), separator=0, block_ids=block).collect()
     assert sorted((r.file.rsplit("/", 1)[1], *tuple(r)[1:]) for r in found) == expected
+
+
+def test_a_file_of_more_than_two_gigabytes(spark, tmp_path):
+    size = (1 << 31) + 10  # bytes; all but the last ids are a hole in the file
+    with open(tmp_path / "large ids", "wb") as file:
+        file.seek(size - 6)
+        file.write(np.array([7, 9, 7], "<u2").tobytes())
+    found = document_lengths(spark, str(tmp_path), separator=9, block_ids=1 << 24).collect()
+    ids = size // 2
+    assert [tuple(r)[1:] for r in found] == [(0, 0, ids - 2, True), (1, ids - 1, 1, False)]
