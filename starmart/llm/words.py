@@ -67,21 +67,25 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
+def word_bounds(raw: np.ndarray, at: np.ndarray, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end in texts that begin at ``at``; ``apart`` tells which bytes part words."""
+    solid = np.zeros(len(raw) + 2, bool)
+    solid[1:-1] = ~apart[raw]
+    begins = solid[1:-1] & ~solid[:-2]
+    ends = solid[1:-1] & ~solid[2:]
+    joints = at[1:-1][(at[1:-1] > 0) & (at[1:-1] < len(raw))]  # a word ends with its text
+    begins[joints] = solid[1:-1][joints]
+    ends[joints - 1] = solid[1:-1][joints - 1]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
 class Words:
     """The words of a column of texts: hashes, byte ranges, and each text's first word."""
 
     def __init__(self, texts: pa.Array, lower: bool = False):
         raw, at = text_buffer(texts)
         self.raw = LOWER[raw] if lower else raw
-        solid = np.zeros(len(raw) + 2, bool)
-        solid[1:-1] = ~IS_SPACE[raw]
-        begins = solid[1:-1] & ~solid[:-2]
-        ends = solid[1:-1] & ~solid[2:]
-        joints = at[1:-1][(at[1:-1] > 0) & (at[1:-1] < len(raw))]  # a word ends with its text
-        begins[joints] = solid[1:-1][joints]
-        ends[joints - 1] = solid[1:-1][joints - 1]
-        self.starts = np.flatnonzero(begins)
-        self.ends = np.flatnonzero(ends) + 1
+        self.starts, self.ends = word_bounds(raw, at, IS_SPACE)
         self.hashes = range_hashes(_BYTE_CODES[self.raw], self.starts, self.ends)
         self.first = np.searchsorted(self.starts, at)
 
