@@ -31,12 +31,20 @@ IN_HEAD = {"title", "script", "style", "noscript", "template", "object"} | EMPTY
 ASIDES = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
-# Words in class or id that mark a part as something other than the article.
+# Words in class or id that mark a part as something other than the article, whatever words stand beside them.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|"
-    r"menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|signup|social|"
-    r"sponsor(?:ed)?|subscribe|widget)(?:$|[\s_-])")
-ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?:$|[\s_-])")
+    r"\b(?:ads?|adsbygoogle|adverts?|advertisements?|advertising|alerts?|banner|breadcrumbs?|comments?|commentlist|consent|"
+    r"cookies?|disqus|footer|gdpr|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|"
+    r"repl(?:y|ies)|respond|shar(?:e|ing)|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar)\b")
+# Of these, the ones that never name a wrapper of the article.
+NEVER_AROUND = re.compile(r"\b(?:ads?|adsbygoogle|adverts?|advertisements?|comments?|commentlist|disqus|repl(?:y|ies)|respond)\b")
+# An article's own header and a page builder's box of text are part of it.
+PART_NAMES = re.compile(r"\b(?:header|widget)\b")
+ARTICLE_NAMES = re.compile(r"\b(?:article|body|content|entry|main|post|story|text)\b")
+# Names that tell the state of a layout, such as has-sidebar or comments-open.
+STATES = re.compile(r"(?<![\w-])(?:has|no|with|without)[_-][\w-]+|[\w-]+[_-](?:closed|disabled|enabled|open)(?![\w-])", re.I)
+HUMP = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")  # commentList
+INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # An element that ends open elements of these kinds when it starts.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -44,10 +52,10 @@ SCOPES = {"table", "td", "th", "ul", "ol", "dl", "body", "html", "article", "sec
 
 
 class Node:
-    __slots__ = ("tag", "parts", "parent", "weight", "aside", "points", "length", "linked")
+    __slots__ = ("tag", "parts", "parent", "weight", "aside", "final", "points", "length", "linked")
 
-    def __init__(self, tag: str, parent: Node | None, weight: float, aside: bool = False):
-        self.tag, self.parent, self.weight, self.aside = tag, parent, weight, aside
+    def __init__(self, tag: str, parent: Node | None, weight: float, aside: bool = False, final: bool = False):
+        self.tag, self.parent, self.weight, self.aside, self.final = tag, parent, weight, aside, final
         self.parts: list[Node | str] = []
         self.points, self.length, self.linked = 0.0, 0, 0
 
@@ -80,15 +88,20 @@ class Tree(HTMLParser):
         closes = ENDS.get(tag, set()) | ({"p"} if tag in BLOCKS else set())
         self._end(closes, SCOPES - closes)
         given = dict(attrs)
-        names = f"{given.get('class') or ''} {given.get('id') or ''}".lower()
-        article = tag in ("article", "main", "body", "html") or ARTICLE_NAMES.search(names)
+        names = STATES.sub(" ", f"{given.get('class') or ''} {given.get('id') or ''}")
+        names = HUMP.sub(" ", names).replace("_", " ").lower()
+        page = tag in ("main", "body", "html")
+        other = not page and ASIDE_NAMES.search(names) is not None
+        article = page or not other and (tag == "article" or ARTICLE_NAMES.search(names) is not None)
         if tag in DROPPED:
             self.skipped.append(tag)
             return
         aside = (tag in ASIDES and not (tag == "header" and self._in_article())
-                 or (given.get("role") or "").lower() in ASIDE_ROLES or "hidden" in given
-                 or not article and ASIDE_NAMES.search(names) is not None)
-        node = Node(tag, self.at, 25 if article and tag not in ("body", "html") else 0, aside)
+                 or (given.get("role") or "").lower() in ASIDE_ROLES or other
+                 or "hidden" in given or INVISIBLE.search(given.get("style") or "") is not None
+                 or not article and PART_NAMES.search(names) is not None)
+        node = Node(tag, self.at, 25 if article and tag not in ("body", "html") else 0, aside,
+                    other and NEVER_AROUND.search(names) is not None)
         self.at.parts.append(node)
         self.at = node
 
@@ -144,18 +157,18 @@ def _unmark_wrapper(order: list[Node]) -> bool:
 
     It holds an article longer than all text outside asides, or most of the
     page's text, links not counted. An article elsewhere, however short, rules
-    that out. Outer asides go first, so comments never win against the article
-    they stand below.
+    that out, and comments and adverts never count as a wrapper. Outer asides go
+    first.
     """
     def text(node):
         return node.length - node.linked
 
     outside = text(order[0])
-    asides = [n for n in order if n.aside and text(n) > outside]
+    asides = [n for n in order if n.aside and text(n) > outside and not any(a.final for a in _upwards(n))]
     if not asides:
         return False
     articles = [(n, next((a for a in _upwards(n) if a.aside), None)) for n in order
-                if n.tag in ("article", "main") and text(n)]
+                if n.tag in ("article", "main") and text(n) and not n.aside]
     asides.sort(key=lambda n: (sum(a.aside for a in _upwards(n)), -text(n)))
     for node in asides:
         around = list(_upwards(node))

@@ -32,11 +32,25 @@ LONG = "Some words, and some more, that make a sentence of a usual length for an
     (f"<form id=page><div class='with menu'><div><p>{LONG}</p><p>{LONG}</p></div></div></form>", f"{LONG} {LONG}"),
     (f"<article><p>Short.</p></article><div class='comments'><article><p>{LONG}</p></article></div>", "Short."),
     (f"<table><tr><td><a href=x>menu</a><td><p>{LONG}</p><p>{LONG}</p></table>", f"{LONG} {LONG}"),
+    (f"<form class='page-comments-open'><p>{LONG}</p><div class='comments'><p>{LONG * 9}</p></div></form>", LONG),
+    (f"<div class='entry-header'><h1>Title</h1></div><div class='elementor-widget post-content'><p>{LONG}</p></div>", f"Title {LONG}"),
 ])
 def test_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("part", [
+    "class='post-comments'", "class='sidebar-content'", "class='ad-text'", "class='cookie-content'", "class='commentList'",
+    "id=commentBody", "class='main_comments'", "class='notice text'", "class='related-posts'", "class='story-share'",
+    "class='newsletter-body'", "hidden", "style='color: red; display: none'", "style=visibility:hidden", "role=complementary"])
+@pytest.mark.parametrize("tag", ["div", "section", "article", "span"])
+def test_other_parts_are_left_out(part, tag):
+    """Made-up asides inside and below the article, longer than the article itself."""
+    aside = f"<{tag} {part}><p>{LONG}</p><p>{LONG}, {LONG}</p></{tag}>"
+    assert main_text(f"<article><h1>Title</h1><p>{LONG}</p>{aside}<p>End.</p></article>{aside}") == f"Title {LONG} End."
+    assert main_text(f"<div class='post'><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p>{aside}</div>{aside}") == f"{LONG} {LONG} {LONG}"
+
+
 def test_every_row_is_returned(spark):
     rows = [(1, "u", None, 1), (2, None, f"<p>{LONG} \U0001F600</p>", 2), (2, None, "<" * 50_000, 2)]
     found = extract(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()
