@@ -81,7 +81,7 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:
     none from others.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    bitmaps = keep_bitmaps(docs, shortest)
+    bitmaps = keep_bitmaps(docs, shortest).hint("shuffle_hash")  # far smaller than the texts, which need no sort then
     marked = (rows.withColumn("row", F.xxhash64("text")).join(bitmaps, ["doc_id", "row"], "left")
               .withColumn("lines", F.split("text", "\n")))
     left = marked.withColumn("kept", F.when(F.col("keep").isNotNull(), kept_lines(F.col("lines"), F.col("keep"))))
