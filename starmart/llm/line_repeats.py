@@ -67,9 +67,9 @@ def kept_lines(lines: Column, keep: Column) -> Column:
     bits = F.sequence(F.lit(0), F.lit(WORD - 1))
     dropped = F.flatten(F.transform(keep, lambda w: F.transform(
         F.filter(bits, lambda bit: F.getbit(w["bits"], bit) == 0), lambda bit: w["word"] * WORD + bit)))
-    stops = F.concat(F.array(F.lit(-1)), dropped)
-    ends = F.concat(dropped, F.array(F.size(lines)))
-    return F.flatten(F.transform(ends, lambda end, i: F.slice(lines, F.get(stops, i) + 2, end - F.get(stops, i) - 1)))
+    # The bounds are zipped: an array named inside the function would be built again for each of its elements.
+    bounds = F.arrays_zip(F.concat(F.array(F.lit(-1)), dropped).alias("last"), F.concat(dropped, F.array(F.size(lines))).alias("next"))
+    return F.flatten(F.transform(bounds, lambda b: F.slice(lines, b["last"] + 2, b["next"] - b["last"] - 1)))
 
 
 def drop_repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:
