@@ -1,9 +1,7 @@
-"""Numeric helpers: exact decimal rounding, elapsed hours, NULL-safe arithmetic."""
+"""Numeric helpers: exact decimal rounding and elapsed hours."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,19 +36,3 @@ def hours_between(start: Column, end: Column, places: int = 1,
     micros = (F.unix_micros(end) - F.unix_micros(start)).cast("decimal(20,0)")
     hours = micros / F.lit(MICROS_PER_HOUR).cast("decimal(20,0)")
     return round_half_up(hours, places, to_type)
-
-
-def safe_add(*cols: Column) -> Column:
-    """Sum treating NULL as zero; all NULL gives zero."""
-    return reduce(lambda a, b: a + b, [F.coalesce(c, F.lit(0)) for c in cols])
-
-
-def safe_subtract(*cols: Column) -> Column:
-    """First minus the rest, each NULL treated as zero."""
-    parts = [F.coalesce(c, F.lit(0)) for c in cols]
-    return reduce(lambda a, b: a - b, parts)
-
-
-def safe_divide(numerator: Column, denominator: Column) -> Column:
-    """True division; NULL when the divisor is zero or NULL."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))

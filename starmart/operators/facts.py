@@ -23,11 +23,13 @@ SALES_COLUMNS = [
 
 def fct_sales(orders: DataFrame, items: DataFrame, dim_customer: DataFrame,
               dim_product: DataFrame, dim_store: DataFrame, dim_employee: DataFrame,
-              calendar: Calendar = DEFAULT_CALENDAR, columns: list[str] | None = None) -> DataFrame:
+              calendar: Calendar = DEFAULT_CALENDAR, columns: list[str] | None = None,
+              discount_unit: int = 100) -> DataFrame:
     """One row per line of an active order.
 
     Customer and product are the versions valid at the order time. Revenue is
-    the line total; ``discount_amount`` is per unit (price x percent / 100);
+    the line total; ``discount_amount`` is per unit (price x discount / ``discount_unit``,
+    100 for percent and 1 for fractions);
     ``gross_profit`` = line total - as-of cost x quantity. Lines of cancelled
     or unknown orders drop out. With ``columns`` only these are returned, and
     dimensions that none of them needs are not read: each line has at most one
@@ -51,7 +53,7 @@ def fct_sales(orders: DataFrame, items: DataFrame, dim_customer: DataFrame,
     made = {
         "sales_sk": surrogate_key("order_item_id"),
         "order_date_key": date_key("ordered_at", calendar.start, calendar.end),
-        "discount_amount": F.round(F.col("unit_price") * F.col("discount_pct") / F.lit(100), 2).cast("decimal(12,2)"),
+        "discount_amount": F.round(F.col("unit_price") * F.col("discount_pct") / F.lit(discount_unit), 2).cast("decimal(12,2)"),
         "revenue": F.col("line_total"),
         "gross_profit": (F.col("line_total") - F.col("_cost") * F.col("quantity")).cast("decimal(18,2)"),
     }

@@ -147,6 +147,26 @@ SNAKE_FIELDS: dict[str, list[Field]] = {
 # The snake_case payment status is exposed under the staged column name.
 SNAKE_FIELDS["payments"][5] = Field("payment_status", "status", "string", None)
 
+
+@dataclass(frozen=True)
+class PayloadForm:
+    """How an ERP names and measures its fields.
+
+    ``names`` maps staged columns to those of camelCase payloads, which all
+    later steps read. ``discount_unit`` is the discount that means the whole price.
+    """
+
+    fields: dict[str, list[Field]]
+    names: dict[str, dict[str, str]]
+    discount_unit: int
+
+
+CAMEL = PayloadForm(CAMEL_FIELDS, {}, 100)
+SNAKE = PayloadForm(SNAKE_FIELDS, {
+    "products": {"unit_price": "selling_price"}, "employees": {"hire_date": "hired_date"},
+    "orders": {"order_date": "ordered_at"}, "payments": {"payment_date": "paid_at"},
+    "inventory_movements": {"movement_date": "moved_at"}}, 1)
+
 PAYMENT_FLAGS = ("valid", "zero_amount", "unexplained_negative")
 
 
@@ -289,6 +309,28 @@ def active_orders(orders: DataFrame) -> DataFrame:
     return orders.where(~F.col("is_deleted"))
 
 
+def in_common_columns(entity: str, staged: DataFrame, form: PayloadForm) -> DataFrame:
+    """Staged records with the columns of camelCase payloads, null where ``form`` has no such field.
+
+    Flags that are missing count as false, as they do there.
+    """
+    named = staged.withColumnsRenamed(form.names.get(entity, {}))
+    columns = []
+    for field in CAMEL_FIELDS[entity]:
+        value = F.col(field.column) if field.column in named.columns else F.lit(None)
+        value = value.cast(_kind_type(field.kind))
+        columns.append((F.coalesce(value, F.lit(field.default)) if field.kind == "bool" else value).alias(field.column))
+    known = {f.column for f in CAMEL_FIELDS[entity]}
+    added = [c for c in ("is_deleted", "payment_flag", "_extracted_at") if c in named.columns and c not in known]
+    return named.select(*columns, *added)
+
+
+def stage(entity: str, raw: DataFrame, form: PayloadForm = CAMEL, strict: bool = True, current: bool = True) -> DataFrame:
+    """Staged records of an entity in one set of columns, whichever form its payloads have."""
+    staged = STAGERS[entity](raw, strict=strict, current=current, fields=form.fields)
+    return staged if form is CAMEL else in_common_columns(entity, staged, form)
+
+
 STAGERS = {
     "customers": stg_customers, "products": stg_products, "stores": stg_stores,
     "employees": stg_employees, "orders": stg_orders, "order_items": stg_order_items,

@@ -32,13 +32,14 @@ class Warehouse:
     ``tables`` supplies the raw tables (``raw_<entity>``, ``public_holidays``,
     ...); ``store`` receives published tables (a fresh run folder under the
     session's checkpoint root by default). ``as_of`` is the run's clock, used
-    wherever a time of flagging or an as-of date is needed.
+    wherever a time of flagging or an as-of date is needed. ``form`` says how the
+    ERP names its payload fields; the marts have the same columns for each form.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, *,
                  tables: TableSet | None = None, store: TableStore | None = None,
                  as_of: dt.datetime = DEFAULT_AS_OF, calendar: D.Calendar = D.DEFAULT_CALENDAR,
-                 strict: bool = True, persist: bool | set[str] = True):
+                 strict: bool = True, persist: bool | set[str] = True, form: S.PayloadForm = S.CAMEL):
         apply_defaults(spark)
         self.spark = spark
         self.tables = tables or TableSet(spark, root)
@@ -47,6 +48,7 @@ class Warehouse:
         self.calendar = calendar
         self.strict = strict
         self.persist = persist
+        self.form = form
 
     def _publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         wanted = self.persist if isinstance(self.persist, bool) else name in self.persist
@@ -56,8 +58,8 @@ class Warehouse:
     def staged(self, entity: str, current: bool = True) -> DataFrame:
         cache = self.__dict__.setdefault("_staged", {})
         if (entity, current) not in cache:
-            cache[(entity, current)] = S.STAGERS[entity](
-                self.tables.raw(entity), strict=self.strict, current=current)
+            cache[(entity, current)] = S.stage(
+                entity, self.tables.raw(entity), self.form, strict=self.strict, current=current)
         return cache[(entity, current)]
 
     @property
@@ -120,12 +122,12 @@ class Warehouse:
     def fct_sales(self) -> DataFrame:
         return self._publish("fct_sales", FX.fct_sales(
             self.stg_orders, self.stg_order_items, self.dim_customer, self.dim_product,
-            self.dim_store, self.dim_employee, self.calendar))
+            self.dim_store, self.dim_employee, self.calendar, discount_unit=self.form.discount_unit))
 
     def sales(self, *columns: str) -> DataFrame:
         """Some columns of the sales fact, built from only the logs they need."""
         return FX.fct_sales(self.stg_orders, self.stg_order_items, self.dim_customer, self.dim_product,
-                            self.dim_store, self.dim_employee, self.calendar, list(columns))
+                            self.dim_store, self.dim_employee, self.calendar, list(columns), self.form.discount_unit)
 
     @cached_property
     def fct_payments(self) -> DataFrame:

@@ -6,7 +6,6 @@ fail loudly instead of silently turning into NULL.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -91,8 +90,3 @@ def local_path(path: str) -> str:
 
 def is_local(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)

@@ -69,9 +69,4 @@ def incremental_scan(df: DataFrame, since, column: str = "updated_at") -> DataFr
     return df.where((F.col(column) > bound) | F.col(column).isNull())
 
 
-def cursor_value(cursors: DataFrame, entity: str) -> DataFrame:
-    """The one-row cursor of an entity (empty when it has no cursor row)."""
-    return cursors.where(F.col("entity_name") == entity).select("last_updated")
-
-
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)

@@ -34,33 +34,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (created once, never overwritten)."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 class TableStore:
     """A folder of published tables, each a series of immutable versions."""
 
@@ -78,11 +51,16 @@ class TableStore:
         Reading back cuts the lineage: later jobs start from the files, and a
         lost executor costs a file re-read, not a recomputation. A given
         ``version`` is written once; publishing it again (a replayed batch)
-        returns the version already written.
+        returns the version already written. What a crashed attempt left behind
+        stays as it is and is never read.
         """
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
         version = version or f"{stamp}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_path(name)}/v={version}"
+        first = path = f"{self.table_path(name)}/v={version}"
+        attempt = 0
+        while path_exists(self.spark, path) and not path_exists(self.spark, f"{path}/_SUCCESS"):
+            attempt += 1
+            path = f"{first}.{attempt}"
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
             writer = df.write.mode("errorifexists")
             if partition_by:
@@ -97,12 +75,15 @@ class TableStore:
                 done.append(d[2:])
         return done
 
+    def read_version(self, name: str, version: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.table_path(name)}/v={version}")
+
     def read_before(self, name: str, version: str) -> DataFrame | None:
         """The newest completed version older than ``version`` (None if none)."""
         older = [v for v in self.versions(name) if v < version]
         if not older:
             return None
-        return self.spark.read.parquet(f"{self.table_path(name)}/v={older[-1]}")
+        return self.read_version(name, older[-1])
 
     def current_path(self, name: str) -> str | None:
         versions = self.versions(name)

@@ -1,9 +1,9 @@
 """Find a job function by name across the job modules."""
 
 from starmart import streaming
-from starmart.plans import batch, checks, ingest, jobs, utilities
+from starmart.plans import batch, checks, ingest, jobs, loads, utilities
 
-MODULES = [jobs, checks, ingest, utilities, batch, streaming]
+MODULES = [jobs, checks, ingest, loads, utilities, batch, streaming]
 
 
 def job(name: str):

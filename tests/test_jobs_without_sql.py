@@ -66,18 +66,6 @@ def test_refresh_equals_rebuild_on_landed_state(spark, sf0001):
     assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, rebuilt.collect()))
 
 
-def test_replication_is_idempotent(spark, sf0001):
-    tables = TableSet(spark, sf0001)
-    lakes = {e: lake_state(tables.raw(e), ENTITY_KEYS[e]) for e in ("orders", "stores")}
-    store = TableStore(spark, tempfile.mkdtemp(prefix="replica-"))
-    cursors = {"orders": dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)}
-    ingest.replicate(lakes, cursors, store)
-    first = sorted(map(tuple, store.read("orders").collect()))
-    ingest.replicate(lakes, cursors, store)
-    assert sorted(map(tuple, store.read("orders").collect())) == first
-    assert store.read("stores").count() == lakes["stores"].count()
-
-
 def test_unreadable_values_are_listed(spark):
     # made-up records with values that cannot be read as their declared types
     lake = spark.createDataFrame([
