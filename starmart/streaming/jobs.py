@@ -1,7 +1,7 @@
 """Structured Streaming jobs: landing pages, keeping history, late milestones.
 
-State lives in published table versions named by micro-batch id, and every
-batch reads only the newest version older than itself. A batch replayed
+State lives in published table versions named by micro-batch id, and a batch
+reads only versions older than itself. A batch replayed
 after a crash therefore rewrites (or finds) its own version from the same
 input, and the stream's checkpoint records which input was consumed, so a
 restart resumes without loss or duplicates. ``trigger(availableNow=True)``
@@ -15,19 +15,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import facts as FX
 from starmart.operators import history as H
 from starmart.operators import staging as S
-from starmart.operators.joins import current_version_join
 from starmart.plans.warehouse import Warehouse
 from starmart.session import new_run_dir
 from starmart.sources import pages as P
-from starmart.sources.lake import lake_state, latest_per_key
+from starmart.sources.lake import lake_state
+from starmart.sources.merged import BucketedTable, MergedTable
 from starmart.sources.sinks import TableStore
 from starmart.sources.tables import ENTITIES, ENTITY_KEYS, TableSet, raw_table_name
 
 # Landed records beat those of the extract logs, whose rows have no page.
 LANDED_ORDER = ["_landed", "_extracted_at", "_page_id", "_position"]
+COMPACT_AFTER = 20  # batches
 
 
 def _batch_version(batch_id: int) -> str:
@@ -49,11 +49,6 @@ def landed_with_order(pages: DataFrame) -> DataFrame:
                        F.col("_w.position").alias("_position"))
 
 
-def _merge_landed(lake: DataFrame, new: DataFrame) -> DataFrame:
-    """Keep, per key, the record served last, whichever batch carried it."""
-    return latest_per_key(lake.unionByName(new, allowMissingColumns=True), ["entity", "record_key"], LANDED_ORDER)
-
-
 def _read_stream(spark: SparkSession, root: str, name: str, max_files: int | None):
     static = TableSet(spark, root)[name]
     reader = spark.readStream.schema(static.schema)
@@ -76,43 +71,47 @@ def stream_upsert(spark: SparkSession, root: str, state_dir: str | None = None,
                   max_files: int | None = None) -> DataFrame:
     """Land API pages as a stream; the final lake state of every entity.
 
-    Each micro-batch writes every entity's lake table anew with its pages
-    landed, and then advances the cursors. Pass the same ``state_dir`` to resume.
+    Each micro-batch adds its landed records to the lake, which is merged on
+    reading and compacted every ``COMPACT_AFTER`` batches, and then advances the
+    cursors. Pass the same ``state_dir`` to resume.
     """
     tables = TableSet(spark, root)
     state_dir = state_dir or new_run_dir(spark, "stream_upsert")
     store = TableStore(spark, f"{state_dir}/tables")
-    lakes = reduce(DataFrame.unionByName,
-                   [P.lake_as_landed(e, lake_state(tables.raw(e), ENTITY_KEYS[e])) for e in ENTITIES])
-    lakes = lakes.withColumn("_landed", F.lit(False))
+    logs = reduce(DataFrame.unionByName,
+                  [P.lake_as_landed(e, lake_state(tables.raw(e), ENTITY_KEYS[e])) for e in ENTITIES])
+    lake = MergedTable(store, "lake", ["entity", "record_key"], LANDED_ORDER,
+                       start=logs.withColumn("_landed", F.lit(False)), partition_by=["entity"])
 
     def land(batch: DataFrame, batch_id: int) -> None:
         version = _batch_version(batch_id)
-        previous = store.read_before("lake", version)
-        merged = _merge_landed(lakes if previous is None else previous, landed_with_order(batch))
-        store.publish("lake", merged, partition_by=["entity"], version=version)
+        lake.write(landed_with_order(batch), version)
         cursors = store.read_before("extract_cursors", version)
         cursors = tables["extract_cursors"] if cursors is None else cursors
         store.publish("extract_cursors", P.advance_cursors(cursors, batch), version=version)
+        lake.compact(COMPACT_AFTER)
 
     _run(_read_stream(spark, root, "api_pages", max_files), land, f"{state_dir}/checkpoint")
-    return (store.read("lake") if store.exists("lake") else lakes).select(*P.LANDED_COLUMNS)
+    return lake.read().select(*P.LANDED_COLUMNS)
 
 
 def _history_stream(spark: SparkSession, root: str, entity: str, store: TableStore,
                     checkpoint: str, max_files: int | None) -> DataFrame:
     key, columns = {"customers": ("customer_id", H.CUSTOMER_HISTORY_COLUMNS),
                     "products": ("product_id", H.PRODUCT_HISTORY_COLUMNS)}[entity]
-    name = f"history_{entity}"
+    history = BucketedTable(store, f"history_{entity}", key)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         version = _batch_version(batch_id)
-        previous = store.read_before(name, version)
         staged = S.STAGERS[entity](batch, current=False)
-        store.publish(name, H.daily_runs_history(staged, key, columns, previous), version=version)
+        previous = history.read(history.touched_by(staged), before=version)
+        history.replace(H.daily_runs_history(staged, key, columns, previous), version)
 
     _run(_read_stream(spark, root, raw_table_name(entity), max_files), advance, checkpoint)
-    return store.read(name)
+    held = history.read()
+    if held is None:  # the log is empty
+        held = H.daily_runs_history(S.STAGERS[entity](TableSet(spark, root).raw(entity), current=False), key, columns, None)
+    return held.select(*columns)
 
 
 def stream_scd2(spark: SparkSession, root: str, state_dir: str | None = None,
@@ -121,7 +120,8 @@ def stream_scd2(spark: SparkSession, root: str, state_dir: str | None = None,
     product history from the product log); returns customer history.
 
     Within a micro-batch each extraction date is applied in order, so the
-    history does not depend on how the input was cut into batches.
+    history does not depend on how the input was cut into batches. A batch
+    rewrites only the history's buckets that hold its records.
     """
     state_dir = state_dir or new_run_dir(spark, "stream_scd2")
     store = TableStore(spark, f"{state_dir}/tables")
@@ -134,34 +134,33 @@ def stream_scd2(spark: SparkSession, root: str, state_dir: str | None = None,
 def refresh_lifecycle(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Amend the order lifecycle for orders changed in newly landed pages.
 
-    Changed orders are rebuilt from the new lake state; the others keep their
-    row with ``customer_sk`` re-resolved to the customer's current version.
-    Nothing is filtered by lateness, so any late milestone lands. The order
-    cursor advances only after the amended table is written.
+    The fact that ``store`` holds is amended; only without one it is built
+    first. Changed orders, and those whose customer was unknown, are rebuilt
+    from their new lake rows. The others keep their row with ``customer_sk``
+    moved to the customer's current version. Nothing is filtered by lateness, so
+    any late milestone lands. The order cursor advances only after the amended
+    table is written.
     """
     tables = TableSet(spark, root)
-    store = store or TableStore(spark, new_run_dir(spark, "lifecycle"))
-    before = Warehouse(spark, tables=tables, store=store).fct_order_lifecycle
-
     pages = tables["api_pages"]
-    lakes = {e: lake_state(tables.raw(e), ENTITY_KEYS[e]) for e in ("orders", "customers")}
-    landed = P.land_pages(lakes, pages)
-    new_tables = tables.with_overrides({raw_table_name(e): P.lake_of(landed, e) for e in lakes})
-    after = Warehouse(spark, tables=new_tables, store=store, persist=False)
-
-    touched = (P.landed_records(pages).where(F.col("entity") == "orders")
-               .select(F.col("record_key").alias("order_id")).distinct())
-    changed_orders = after.stg_orders.join(touched, on="order_id", how="left_semi")
-    rebuilt = FX.fct_order_lifecycle(changed_orders, after.dim_customer, after.dim_store, after.calendar)
-
-    kept = before.join(touched, on="order_id", how="left_anti").drop("customer_sk")
-    order_customer = after.stg_orders.select("order_id", "customer_id")
-    kept = current_version_join(kept.join(order_customer, on="order_id", how="left"),
-                                after.dim_customer, "customer_id", ["customer_sk"])
-    amended = kept.select(*rebuilt.columns).unionByName(rebuilt)
-    written = store.publish("fct_order_lifecycle_amended", amended)
+    store = store or TableStore(spark, new_run_dir(spark, "lifecycle"))
+    earlier = Warehouse(spark, tables=tables, store=store, persist={"fct_order_lifecycle"})
+    fact = store.read("fct_order_lifecycle") if store.exists("fct_order_lifecycle") else earlier.fct_order_lifecycle
+
+    landed = P.landed_records(pages).where(F.col("entity") == "orders").select(F.col("record_key").alias("order_id"))
+    touched = landed.union(fact.where("customer_sk is null").select("order_id")).distinct()
+    logs = {"orders": tables.raw("orders").join(touched, "order_id", "left_semi"), "customers": tables.raw("customers")}
+    lake = P.land_pages({e: lake_state(log, ENTITY_KEYS[e]) for e, log in logs.items()}, pages)
+    after = Warehouse(spark, tables=tables.with_overrides({raw_table_name(e): P.lake_of(lake, e) for e in logs}), persist=False)
+    rebuilt = after.fct_order_lifecycle
+
+    known = earlier.dim_customer.select("customer_sk", "customer_id").union(after.dim_customer.select("customer_sk", "customer_id"))
+    current = after.dim_customer.where("is_current").select("customer_id", F.col("customer_sk").alias("_current"))
+    moved = known.distinct().join(current, "customer_id", "left").select("customer_sk", "_current")
+    kept = (fact.join(touched, "order_id", "left_anti").join(moved, "customer_sk", "left")
+            .withColumn("customer_sk", F.col("_current")))
+    written = store.publish("fct_order_lifecycle", kept.select(*rebuilt.columns).unionByName(rebuilt))
     order_cursor = P.advance_cursors(tables["extract_cursors"].where(F.col("entity_name") == "orders"),
                                      pages.where(F.col("entity") == "orders"))
     store.publish("order_cursor", order_cursor)
     return written
-

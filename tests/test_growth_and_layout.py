@@ -1,6 +1,8 @@
 """Results that must not depend on table size, file layout or run history."""
 
 import datetime as dt
+import glob
+import os
 import shutil
 from decimal import Decimal
 
@@ -44,7 +46,10 @@ def test_ratios_are_rounded_once(spark):
 
 def test_streams_read_folders_of_part_files(spark, sf0001, tmp_path):
     root = tmp_path / "tables"
-    shutil.copytree(sf0001, root, ignore=shutil.ignore_patterns("api_pages*", "raw_customers*"))
+    root.mkdir()
+    for path in glob.glob(f"{sf0001}/raw_*.parquet") + [f"{sf0001}/extract_cursors.parquet"]:
+        if "raw_customers" not in path:
+            shutil.copyfile(path, root / os.path.basename(path))
     for name in ("api_pages", "raw_customers"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
     for stream in (stream_upsert, stream_scd2):
