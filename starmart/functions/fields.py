@@ -14,7 +14,7 @@ Kinds of field:
 ``int``         integer; a value with a fractional part is unreadable
 ``bool``        JSON true/false or the text ``"true"``/``"false"``
 ``ts``          ISO-8601 date-time, converted to UTC using its offset
-``date``        ``YYYY-MM-DD``
+``date``        ``YYYY-MM-DD``, or the date that a date-time states
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 MONEY = "decimal(12,2)"
 
 
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?\s?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
 
 
@@ -63,7 +62,7 @@ def _try_convert(text: Column, kind: str) -> Column:
         exact = text.try_cast("decimal(38,9)")
         return F.when(exact == F.floor(exact), exact.try_cast("int"))
     if kind in ("ts", "date"):  # a cast alone also reads "12:30" and "2024"
-        return F.when(text.rlike(ISO_TIME if kind == "ts" else ISO_DATE), text.try_cast(_spark_type(kind)))
+        return F.when(text.rlike(ISO_TIME), text.try_cast(_spark_type(kind)))
     return text.try_cast(_spark_type(kind))
 
 

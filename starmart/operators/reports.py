@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import rounded_ratio
 from starmart.operators.ranking import competition_rank, running_totals
+from starmart.operators.staging import active_orders
 
 SUM_MONEY = "decimal(22,2)"
 
@@ -139,17 +140,21 @@ def revenue_trend(sales: DataFrame, dim_store: DataFrame, dim_date: DataFrame) -
 
 
 def revenue_by_calendar_part(sales: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Revenue, orders and revenue per calendar day by weekday, day of month, month."""
+    """Revenue, orders and revenue per calendar day by weekday, day of month, month.
+
+    An order has one date, so sales are summed by day first.
+    """
     parts = {"weekday": "day_of_week", "day_of_month": "day_of_month", "month": "month_number"}
     cal = dim_date.select("date_key", "calendar_date", *parts.values())
-    tagged = (sales.select("order_date_key", "order_id", "revenue")
+    tagged = (sales.groupBy("order_date_key")
+              .agg(F.sum("revenue").alias("revenue"), F.count_distinct("order_id").alias("orders"))
               .join(F.broadcast(cal.withColumnRenamed("date_key", "order_date_key")),
                     on="order_date_key", how="inner"))
     stack = "stack(3, " + ", ".join(f"'{g}', {c}" for g, c in parts.items()) + ") as (grain, part)"
-    sales_parts = (tagged.selectExpr("order_id", "revenue", stack)
+    sales_parts = (tagged.selectExpr("orders", "revenue", stack)
                    .groupBy("grain", "part")
                    .agg(F.sum("revenue").cast(SUM_MONEY).alias("revenue"),
-                        F.count_distinct("order_id").alias("orders")))
+                        F.sum("orders").alias("orders")))
     day_parts = (cal.selectExpr("calendar_date", stack)
                  .groupBy("grain", "part").agg(F.count_distinct("calendar_date").alias("days")))
     out = sales_parts.join(F.broadcast(day_parts), on=["grain", "part"], how="left")
@@ -181,70 +186,98 @@ def customer_behaviour(sales: DataFrame, dim_customer: DataFrame, dim_date: Data
                       aov.alias("avg_order_value"))
 
 
-def segment_migration(dim_customer: DataFrame, sales: DataFrame, orders: DataFrame,
-                      days: int = 90) -> DataFrame:
-    """Segment changes with the customer's revenue in the windows around them.
-
-    Revenue before a change counts orders in ``[changed_at - days,
-    changed_at)``, after it ``[changed_at, changed_at + days)``. Orders are
-    first summed per order and per customer-day. Whole days inside a window
-    come from the day sums (at most one row per calendar day and customer),
-    and only the three boundary days are matched order by order, so a
-    customer with very many orders never pairs every order with every change.
+def sums_around(changes: DataFrame, events: DataFrame, key: str, measures: dict[str, str], days: int) -> DataFrame:
+    """``changes`` (``key``, changed_at, ...) with sums of events in the ``days`` before and after each.
+
+    Before a change lies ``[changed_at - days, changed_at)``, after it
+    ``[changed_at, changed_at + days)``. ``events`` have ``key``, ``at`` and the
+    columns of ``measures``, which names their result types; sums are called
+    ``<measure>_before`` and ``<measure>_after`` and are 0 without events. Whole
+    days inside a window come from day sums (at most one row per calendar day
+    and key), and only the three boundary days are matched event by event, so a
+    key with very many events never pairs all of them with every change.
     """
-    w = Window.partitionBy("customer_id").orderBy("valid_from")
-    versions = dim_customer.select(
-        "customer_id", "valid_from", "segment",
-        F.lag("segment").over(w).alias("from_segment"),
-        F.row_number().over(w).alias("_n"))
     band = F.expr(f"INTERVAL {int(days)} DAYS")
-    changes = (versions.where((F.col("_n") > 1) & ~F.col("segment").eqNullSafe(F.col("from_segment")))
-               .select("customer_id", F.col("valid_from").alias("changed_at"), "from_segment",
-                       F.col("segment").alias("to_segment"))
-               .withColumn("_lo", F.col("changed_at") - band)
-               .withColumn("_hi", F.col("changed_at") + band)
-               .withColumn("_lo_day", F.to_date("_lo"))
-               .withColumn("_c_day", F.to_date("changed_at"))
-               .withColumn("_hi_day", F.to_date("_hi")))
+    keys = [key, "changed_at"]
+    spans = (changes.select(*keys, (F.col("changed_at") - band).alias("_lo"), (F.col("changed_at") + band).alias("_hi"))
+             .withColumns({"_lo_day": F.to_date("_lo"), "_c_day": F.to_date("changed_at"), "_hi_day": F.to_date("_hi")}))
+    dated = events.select(key, "at", F.to_date("at").alias("day"), *measures)
+    per_day = dated.groupBy(key, "day").agg(*[F.sum(m).alias(m) for m in measures])
+
+    def totals(before, after):
+        return [F.sum(F.when(side, F.col(m))).alias(f"{m}_{name}")
+                for m in measures for name, side in (("before", before), ("after", after))]
+
+    day, at, changed = F.col("day"), F.col("at"), F.col("changed_at")
+    inside = (day > F.col("_lo_day")) & (day < F.col("_hi_day")) & (day != F.col("_c_day"))
+    other = per_day.withColumnRenamed(key, "_key")
+    whole = (spans.join(other, (F.col(key) == F.col("_key")) & inside).groupBy(*keys)
+             .agg(*totals(day < F.col("_c_day"), day > F.col("_c_day"))))
+    edges = spans.select(*keys, "_lo", "_hi", F.explode(F.array_distinct(F.array("_lo_day", "_c_day", "_hi_day"))).alias("day"))
+    partial = (edges.join(dated, [key, "day"]).groupBy(*keys)
+               .agg(*totals((at >= F.col("_lo")) & (at < changed), (at >= changed) & (at < F.col("_hi")))))
+    names = {f"{m}_{side}": kind for m, kind in measures.items() for side in ("before", "after")}
+    summed = whole.unionByName(partial).groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names])
+    return changes.join(summed, keys, "left").withColumns(
+        {n: F.coalesce(F.col(n).cast(kind), F.lit(0).cast(kind)) for n, kind in names.items()})
+
+
+def version_changes(versions: DataFrame, key: str, value: str) -> DataFrame:
+    """Each version whose ``value`` differs from the previous one's: key, changed_at, old and new (null is a value)."""
+    order = Window.partitionBy(key).orderBy("valid_from")
+    return (versions.select(key, F.col("valid_from").alias("changed_at"), F.lag(value).over(order).alias("old"),
+                            F.col(value).alias("new"), F.row_number().over(order).alias("_n"))
+            .where((F.col("_n") > 1) & ~F.col("new").eqNullSafe(F.col("old"))).drop("_n"))
+
+
+def segment_migration(dim_customer: DataFrame, sales: DataFrame, orders: DataFrame,
+                      days: int = 90) -> DataFrame:
+    """Segment changes with the customer's revenue in the ``days`` before and after them."""
     per_order = (sales.select("customer_sk", "order_id", "revenue")
                  .join(dim_customer.select("customer_sk", "customer_id"), on="customer_sk", how="inner")
-                 .join(orders.select("order_id", "ordered_at"), on="order_id", how="inner")
-                 .groupBy("customer_id", "order_id", "ordered_at")
-                 .agg(F.sum("revenue").alias("revenue"))
-                 .withColumn("day", F.to_date("ordered_at")))
-    per_day = per_order.groupBy("customer_id", "day").agg(F.sum("revenue").alias("revenue"))
-    keys = ["customer_id", "changed_at"]
-
-    c = changes.alias("c")
-    d = per_day.alias("d")
-    inside = ((F.col("c.customer_id") == F.col("d.customer_id"))
-              & (F.col("d.day") > F.col("c._lo_day")) & (F.col("d.day") < F.col("c._hi_day"))
-              & (F.col("d.day") != F.col("c._c_day")))
-    whole_days = (c.join(d, inside, "inner")
-                  .groupBy(F.col("c.customer_id").alias("customer_id"), F.col("c.changed_at").alias("changed_at"))
-                  .agg(F.sum(F.when(F.col("d.day") < F.col("c._c_day"), F.col("d.revenue"))).alias("_b1"),
-                       F.sum(F.when(F.col("d.day") > F.col("c._c_day"), F.col("d.revenue"))).alias("_a1")))
-
-    edges = changes.select(*keys, "_lo", "_hi", F.explode(F.array_distinct(
-        F.array("_lo_day", "_c_day", "_hi_day"))).alias("day"))
-    at = F.col("ordered_at")
-    boundary = (edges.join(per_order.select("customer_id", "day", "ordered_at", "revenue"),
-                           on=["customer_id", "day"], how="inner")
-                .groupBy(*keys)
-                .agg(F.sum(F.when((at >= F.col("_lo")) & (at < F.col("changed_at")), F.col("revenue")))
-                     .alias("_b2"),
-                     F.sum(F.when((at >= F.col("changed_at")) & (at < F.col("_hi")), F.col("revenue")))
-                     .alias("_a2")))
-
-    zero = F.lit(0).cast(SUM_MONEY)
-    out = (changes.select(*keys, "from_segment", "to_segment")
-           .join(whole_days, on=keys, how="left").join(boundary, on=keys, how="left"))
-
-    def total(a, b):
-        return (F.coalesce(F.col(a), zero) + F.coalesce(F.col(b), zero)).cast(SUM_MONEY)
-
-    return out.select("customer_id", "changed_at", "from_segment", "to_segment",
-                      total("_b1", "_b2").alias("revenue_before"), total("_a1", "_a2").alias("revenue_after"))
+                 .join(orders.select("order_id", F.col("ordered_at").alias("at")), on="order_id", how="inner"))
+    changes = version_changes(dim_customer, "customer_id", "segment")
+    return sums_around(changes, per_order, "customer_id", {"revenue": SUM_MONEY}, days).select(
+        "customer_id", "changed_at", F.col("old").alias("from_segment"), F.col("new").alias("to_segment"),
+        "revenue_before", "revenue_after")
+
+
+def price_change_impact(dim_product: DataFrame, sales: DataFrame, orders: DataFrame, days: int = 90) -> DataFrame:
+    """Changes of selling prices with the product's units and revenue in the ``days`` before and after them.
+
+    A sale within reach of several changes counts for each. ``discontinued``
+    tells whether the product is deleted by now.
+    """
+    sold = (sales.select("product_sk", "order_id", F.col("quantity").alias("units"), "revenue")
+            .join(dim_product.select("product_sk", "product_id"), "product_sk")
+            .join(orders.select("order_id", F.col("ordered_at").alias("at")), "order_id"))
+    now = dim_product.where("valid_to is null").select("product_id", F.col("is_deleted").alias("discontinued"))
+    changes = version_changes(dim_product, "product_id", "selling_price")
+    return (sums_around(changes, sold, "product_id", {"units": "bigint", "revenue": SUM_MONEY}, days)
+            .join(now, "product_id", "left")
+            .select("product_id", "changed_at", F.col("old").alias("price_before"), F.col("new").alias("price_after"),
+                    "units_before", "units_after", "revenue_before", "revenue_after", "discontinued"))
+
+
+def bought_together(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than chance (``lift``).
+
+    An order that is not cancelled is a basket of its different products. Pairs
+    are made inside each basket and counted before the shuffle, so a product
+    on very many orders costs one row per task and partner.
+    """
+    lines = items.where("product_id is not null").join(active_orders(orders).select("order_id"), "order_id", "left_semi")
+    baskets = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    partners = F.transform("products", lambda a, i: F.struct(a.alias("product_a"), F.slice("products", i + 2, F.size("products")).alias("others")))
+    pairs = (baskets.select(F.inline(partners)).select("product_a", F.explode("others").alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
+    held = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
+    total = baskets.agg(F.count("*").alias("baskets"))
+    counted = (pairs.join(held.select(F.col("product").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+               .join(held.select(F.col("product").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+               .crossJoin(F.broadcast(total)))  # one row
+    lift = (F.col("orders_together") * F.col("baskets")).cast("double") / (F.col("orders_a") * F.col("orders_b"))
+    return counted.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
 
 
 def top_sellers(sales: DataFrame, dim_product: DataFrame, k: int = 20) -> DataFrame:

@@ -127,12 +127,12 @@ def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
 
 def check_equal_rowcount(spark: SparkSession, root: str) -> DataFrame:
     w = _check_inputs(spark, root)
-    return Q.check_equal_rowcount(w.fct_sales, w.stg_order_items)
+    return Q.check_equal_rowcount(w.sales("order_id"), w.stg_order_items)
 
 
 def check_fewer_rows(spark: SparkSession, root: str) -> DataFrame:
     w = _check_inputs(spark, root)
-    return Q.check_fewer_rows(w.fct_sales, w.stg_order_items)
+    return Q.check_fewer_rows(w.sales("order_id"), w.stg_order_items)
 
 
 def check_equality(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +146,7 @@ def check_equality(spark: SparkSession, root: str) -> DataFrame:
 
 def check_cardinality_equality(spark: SparkSession, root: str) -> DataFrame:
     w = _check_inputs(spark, root)
-    return Q.check_cardinality_equality(w.stg_order_items, "order_id", w.fct_sales, "order_id")
+    return Q.check_cardinality_equality(w.stg_order_items, "order_id", w.sales("order_id"), "order_id")
 
 
 def check_at_least_one(spark: SparkSession, root: str) -> DataFrame:
@@ -213,7 +213,7 @@ def check_sequential(spark: SparkSession, root: str) -> DataFrame:
 # business rules -----------------------------------------------------------
 
 def check_revenue_positive(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_revenue_positive(_check_inputs(spark, root).fct_sales)
+    return Q.check_revenue_positive(_check_inputs(spark, root).sales("order_item_id", "revenue"))
 
 
 def check_milestone_order(spark: SparkSession, root: str) -> DataFrame:

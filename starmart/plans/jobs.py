@@ -205,22 +205,32 @@ def revenue_by_calendar_part(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_behaviour(spark: SparkSession, root: str) -> DataFrame:
     w = _report_inputs(spark, root)
-    return R.customer_behaviour(w.fct_sales, w.dim_customer, w.dim_date)
+    return R.customer_behaviour(w.sales("customer_sk", "order_date_key", "order_id", "revenue"), w.dim_customer, w.dim_date)
 
 
 def segment_migration(spark: SparkSession, root: str) -> DataFrame:
     w = _report_inputs(spark, root)
-    return R.segment_migration(w.dim_customer, w.fct_sales, w.stg_orders)
+    return R.segment_migration(w.dim_customer, w.sales("customer_sk", "order_id", "revenue"), w.stg_orders)
+
+
+def price_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    w = _report_inputs(spark, root)
+    return R.price_change_impact(w.dim_product, w.sales("product_sk", "order_id", "quantity", "revenue"), w.stg_orders)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    w = _report_inputs(spark, root)
+    return R.bought_together(w.stg_orders, w.stg_order_items)
 
 
 def top_sellers(spark: SparkSession, root: str) -> DataFrame:
     w = _report_inputs(spark, root)
-    return R.top_sellers(w.fct_sales, w.dim_product)
+    return R.top_sellers(w.sales("product_sk", "quantity", "revenue"), w.dim_product)
 
 
 def discount_impact(spark: SparkSession, root: str) -> DataFrame:
     w = _report_inputs(spark, root)
-    return R.discount_impact(w.fct_sales, w.dim_product)
+    return R.discount_impact(w.sales("product_sk", "quantity", "discount_pct", "revenue", "gross_profit"), w.dim_product)
 
 
 def discontinued_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -242,7 +252,7 @@ def paid_without_timestamp(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_customer_reach(spark: SparkSession, root: str) -> DataFrame:
     w = _report_inputs(spark, root)
-    return R.approx_customer_reach(w.fct_sales, w.dim_customer, w.dim_store, w.dim_date)
+    return R.approx_customer_reach(w.sales("customer_sk", "store_sk", "order_date_key", "revenue"), w.dim_customer, w.dim_store, w.dim_date)
 
 
 def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:

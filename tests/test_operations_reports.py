@@ -74,3 +74,28 @@ def test_payload_fields_by_json_type(spark):
              for r in field_counts("stores", log).collect()}
     assert found == {None: (2, 0, 0, 0, 0, 3, False), "id": (2, 0, 1, 0, 0, 0, True), "name": (1, 1, 0, 0, 0, 0, True),
                      "X": (2, 0, 0, 0, 2, 0, False), "ok": (1, 0, 0, 1, 0, 0, False)}
+
+
+def test_sums_around_price_changes(spark):
+    """Made-up prices: 5 to 7 on 1 March, unchanged in April, none from 20 March 2025 on."""
+    day = dt.datetime
+    versions = [("p0", "p", day(2024, 1, 1), day(2024, 3, 1), Decimal(5), False), ("p1", "p", day(2024, 3, 1), day(2024, 4, 1), Decimal(7), False),
+                ("p2", "p", day(2024, 4, 1), day(2025, 3, 20), Decimal(7), False), ("p3", "p", day(2025, 3, 20), None, None, True),
+                ("q0", "q", day(2024, 1, 1), None, Decimal(1), False)]
+    products = spark.createDataFrame(versions, "product_sk string, product_id string, valid_from timestamp, valid_to timestamp, "
+                                               "selling_price decimal(12,2), is_deleted boolean")
+    times = {"a": day(2023, 12, 1, 23, 59), "b": day(2023, 12, 2), "c": day(2024, 2, 29, 23), "d": day(2024, 3, 1), "e": day(2024, 5, 29, 23),
+             "f": day(2024, 5, 30), "g": day(2024, 4, 4)}
+    orders = spark.createDataFrame(list(times.items()), "order_id string, ordered_at timestamp")
+    sales = spark.createDataFrame([("p0", o, 1, Decimal(10) ** i) for i, o in enumerate(times)] + [("p1", "g", None, None), ("q0", "c", 50, None)],
+                                  "product_sk string, order_id string, quantity int, revenue decimal(12,2)")
+    found = sorted(map(tuple, R.price_change_impact(products, sales, orders).collect()))
+    assert found == [("p", day(2024, 3, 1), 5, 7, 2, 3, 110, 1011000, True), ("p", day(2025, 3, 20), 7, None, 0, 0, 0, 0, True)]
+
+
+def test_products_bought_together(spark):
+    orders = spark.createDataFrame([("1", False), ("2", False), ("3", True), ("4", False)], "order_id string, is_deleted boolean")
+    items = spark.createDataFrame([("1", "b"), ("1", "a"), ("1", "a"), ("1", "c"), ("2", "a"), ("2", "b"), ("2", None), ("3", "a"),
+                                   ("3", "c"), ("4", "c"), ("x", "a"), ("x", "b")], "order_id string, product_id string")
+    found = sorted(map(tuple, R.bought_together(orders, items).collect()))
+    assert found == [("a", "b", 2, 2, 2, 1.5), ("a", "c", 1, 2, 2, 0.75), ("b", "c", 1, 2, 2, 0.75)]
