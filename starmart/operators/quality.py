@@ -349,16 +349,32 @@ class ColumnTest:
 SUMMARY_COLUMNS = ["model", "column_name", "test", "failures"]
 
 
+def repeated_values(df: DataFrame, column: str) -> DataFrame:
+    """One row with the number of non-null values that occur more than once.
+
+    Rows are first counted by a 64-bit hash, so long keys are shuffled only
+    where hashes repeat; in a unique column that is nowhere.
+    """
+    values = df.where(F.col(column).isNotNull()).select(F.xxhash64(column).alias("_hash"), F.col(column).alias("_value"))
+    repeated = values.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1").select("_hash")
+    return (values.join(repeated, "_hash", "left_semi").groupBy("_value").agg(F.count("*").alias("_n"))
+            .where("_n > 1").agg(F.count("*").alias("failures")))
+
+
+def orphan_rows(df: DataFrame, column: str, parent: DataFrame, parent_field: str) -> DataFrame:
+    """One row with the number of rows whose non-null ``column`` is no key of ``parent``; rows are counted per key first."""
+    counted = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_key")).agg(F.count("*").alias("_n"))
+    return (counted.join(parent.select(F.col(parent_field).alias("_key")), "_key", "left_anti")
+            .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("failures")))
+
+
 def schema_test_counts(models: dict[str, DataFrame], tests: list[ColumnTest]) -> DataFrame:
     """Failure count of every declared test, one row per test.
 
-    Not-null and relationship tests of one model share one pass: the model
-    is left-joined to the distinct key set of each parent (a dimension, so
-    small enough for adaptive execution to broadcast) and all counts are
-    taken in one aggregate. Uniqueness and accepted-values tests are one
-    grouped count each. Failures: NULL rows (not_null), repeated non-NULL
-    values (unique), distinct values outside the list (accepted_values),
-    orphan rows (relationships).
+    The not-null tests of one model share one pass; every other test reads
+    one column. Failures: NULL rows (not_null), repeated non-NULL values
+    (unique), distinct values outside the list (accepted_values), orphan rows
+    (relationships).
     """
     parts: list[DataFrame] = []
     by_model: dict[str, list[ColumnTest]] = {}
@@ -366,25 +382,17 @@ def schema_test_counts(models: dict[str, DataFrame], tests: list[ColumnTest]) ->
         by_model.setdefault((t.model, t.where), []).append(t)
     for (model, where), model_tests in by_model.items():
         df = models[model] if where is None else models[model].where(where)
-        scan_tests = [t for t in model_tests if t.test in ("not_null", "relationships")]
-        if scan_tests:
-            joined = df
-            aggs = []
-            for i, t in enumerate(scan_tests):
-                if t.test == "not_null":
-                    aggs.append(F.count_if(F.col(t.column).isNull()).alias(f"_{i}"))
-                    continue
-                keys = (models[t.parent].select(F.col(t.parent_field).alias(f"_pk{i}"))
-                        .where(F.col(f"_pk{i}").isNotNull()).distinct())
-                joined = joined.join(keys, F.col(t.column) == F.col(f"_pk{i}"), "left")
-                aggs.append(F.count_if(F.col(t.column).isNotNull() & F.col(f"_pk{i}").isNull()).alias(f"_{i}"))
-            one = joined.agg(*aggs)
-            stack = ", ".join(f"'{t.column}', '{t.test}', `_{i}`" for i, t in enumerate(scan_tests))
+        required = [t.column for t in model_tests if t.test == "not_null"]
+        if required:
+            one = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_{i}") for i, c in enumerate(required)])
+            stack = ", ".join(f"'{c}', 'not_null', `_{i}`" for i, c in enumerate(required))
             parts.append(one.selectExpr(f"'{model}' as model",
-                                        f"stack({len(scan_tests)}, {stack}) as (column_name, test, failures)"))
+                                        f"stack({len(required)}, {stack}) as (column_name, test, failures)"))
         for t in model_tests:
             if t.test == "unique":
-                counted = check_unique(df, t.column).agg(F.count(F.lit(1)).alias("failures"))
+                counted = repeated_values(df, t.column)
+            elif t.test == "relationships":
+                counted = orphan_rows(df, t.column, models[t.parent], t.parent_field)
             elif t.test == "accepted_values":
                 counted = check_accepted_values(df, t.column, list(t.values)).agg(
                     F.count(F.lit(1)).alias("failures"))
