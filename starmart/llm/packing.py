@@ -79,19 +79,19 @@ def tokenised(docs: DataFrame, ranks_path: str, end_id: int) -> DataFrame:
 
 
 def running_starts(sizes: DataFrame) -> DataFrame:
-    """doc_id and the tokens before it in the order of (curve, doc_id).
+    """row and the tokens before it in the order of (curve, row).
 
     Rows are range-sorted once and written with their partition, so that the
     partitions' totals (one row each) and the rows agree on the bounds.
     """
-    order = ["curve", "doc_id"]
+    order = ["curve", "row"]
     ranged = stored(sizes.select(*order, "doc_tokens").repartitionByRange(*order)
                     .withColumn("part", F.spark_partition_id()), "curve-order")
     before = (ranged.groupBy("part").agg(F.sum("doc_tokens").alias("tokens"))
               .select("part", (F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")).alias("before")))
     within = F.sum("doc_tokens").over(Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     return (ranged.withColumn("within", within - F.col("doc_tokens")).join(F.broadcast(before), "part")
-            .select("doc_id", (F.col("before") + F.col("within")).alias("begins")))
+            .select("row", (F.col("before") + F.col("within")).alias("begins")))
 
 
 def sequence_starts(total: int, length: int) -> np.ndarray:
@@ -109,9 +109,9 @@ def pack(docs: DataFrame, ranks_path: str, length: int = 1024, end_id: int = 0)
     length, ids (binary, little-endian uint32), doc_tokens, sequence_id and
     offset in the sequence. Every document ends with ``end_id``; a null text is
     that id alone. All sequences are full but for the last tokens, which fill
-    sequences of descending powers of two. doc_id identifies a row.
+    sequences of descending powers of two. Rows may repeat a doc_id or have none.
     """
-    tokens = stored(tokenised(docs, ranks_path, end_id), "tokens")
+    tokens = stored(tokenised(docs, ranks_path, end_id).withColumn("row", F.monotonically_increasing_id()), "tokens")
     total = tokens.agg(F.sum("doc_tokens")).first()[0] or 0
     tail = sequence_starts(total, length)
 
@@ -137,7 +137,7 @@ def pack(docs: DataFrame, ranks_path: str, length: int = 1024, end_id: int = 0)
                     zip(*out) if out else [[]] * 7, [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3)],
                     ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    placed = tokens.select("doc_id", "ids").join(running_starts(tokens), "doc_id").select("doc_id", "begins", "ids")
+    placed = tokens.select("row", "doc_id", "ids").join(running_starts(tokens), "row").select("doc_id", "begins", "ids")
     return placed.mapInArrow(rows, "doc_id long, start long, length long, ids binary, doc_tokens long, "
                                    "sequence_id long, offset long")
 
