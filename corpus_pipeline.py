@@ -2,7 +2,8 @@
 
 Each stage takes the rows its predecessor kept. Its output is written before
 the next one starts, so a lost executor never costs more than one stage. All
-stages but the last return the columns of ``documents``.
+stages but the last return the columns of ``documents``. Rows are told apart by
+their place in the table, so documents may share a doc_id or have none.
 """
 
 from __future__ import annotations
@@ -20,6 +21,23 @@ from starmart.llm.storage import stored
 from starmart.llm.substrings import remove_repeats
 
 
+def keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a key for each row, and (doc_id, text) with that key as doc_id.
+
+    A stage reads a written table, whose rows get the same keys each time.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    return rows, rows.select(F.col("_row").alias("doc_id"), "text")
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, group: str, columns: list[str]) -> DataFrame:
+    """Of the rows in each group, the one with the smallest doc_id."""
+    members = groups.select(F.col("doc_id").alias("_row"), F.col(group).alias("_group")).join(rows.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    chosen = members.groupBy("_group").agg(F.min_by("_row", order).alias("_row")).select("_row")
+    return rows.join(chosen, "_row", "left_semi").select(columns)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language found; documents without any (no letters) go."""
     found = add_language(docs, fit(docs)).where(F.col("lang_pred") != UNDETERMINED)
@@ -28,19 +46,21 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that differ in white space at most, the one with the smallest doc_id stays."""
-    return docs.join(exact_copies(docs).where("kept"), "doc_id", "left_semi").select(docs.columns)
+    rows, texts = keyed(docs)
+    return one_of_each(rows, exact_copies(texts), "keep_id", docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80 % equal five-word shingles, the one with the smallest doc_id stays."""
-    groups = link_documents(docs, size=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi").select(docs.columns)
+    rows, texts = keyed(docs)
+    return one_of_each(rows, link_documents(texts, size=5, percent=80), "component_id", docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Passages of 35 or more words that occur elsewhere leave the texts; no document goes."""
-    left = remove_repeats(docs).select("doc_id", F.col("kept_text").alias("text"))
-    return (docs.drop("text").join(left, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
+    rows, texts = keyed(docs)
+    left = remove_repeats(texts).select(F.col("doc_id").alias("_row"), F.col("kept_text").alias("text"))
+    return (rows.drop("text").join(left, "_row").withColumn("n_chars", F.length("text").cast("long"))
             .select(docs.columns))
 
 
