@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.ranking import with_previous
+
 
 class QualityGateError(RuntimeError):
     """Raised when a check's failures exceed its error threshold."""
@@ -274,12 +276,14 @@ def check_sequential(df: DataFrame, column: str, step=1, by: list | None = None,
     """Rows whose value is not the previous value plus ``step``.
 
     With ``interval`` (e.g. ``'1 HOUR'``) the column is a time and the step
-    is that interval. The first row of each group passes.
+    is that interval. The first row of each group passes. Without groups, all
+    rows are one sequence, which is checked in ranges side by side.
     """
     order_col = F.col(order) if isinstance(order, str) else (order if order is not None else F.col(column))
-    w = Window.partitionBy(*(by or [])).orderBy(order_col)
-    prev = F.lag(column).over(w)
-    staged = df.withColumn(f"previous_{column}", prev)
+    if by:
+        staged = df.withColumn(f"previous_{column}", F.lag(column).over(Window.partitionBy(*by).orderBy(order_col)))
+    else:
+        staged = with_previous(df, column, order_col, f"previous_{column}")
     expected = (F.col(f"previous_{column}") + F.expr(f"INTERVAL {interval}")) if interval \
         else (F.col(f"previous_{column}") + F.lit(step))
     bad = F.col(f"previous_{column}").isNotNull() & (F.col(column) != expected)

@@ -49,6 +49,27 @@ def running_totals(df: DataFrame, order: list[Column], sums: dict[str, Column],
     return result
 
 
+def with_previous(df: DataFrame, column: str, order: Column, out: str) -> DataFrame:
+    """Add the value that ``column`` has in the row before, in ``order`` over all rows.
+
+    Each range of rows looks back within itself; its first row takes the last
+    value of the range before, from a table with one row for each range.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "previous")
+    # Written once, as two evaluations can cut the ranges differently.
+    (df.withColumn("_order", order).repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "_order")
+     .withColumn("_part", F.spark_partition_id()).write.parquet(path))
+    ranged = spark.read.parquet(path)
+    last = F.max_by(F.struct(F.col(column).alias("value")), F.struct(F.col("_order").isNotNull(), "_order"))
+    handed = (ranged.groupBy("_part").agg(last.alias("_last"))
+              .select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_handed")))
+    within = Window.partitionBy("_part").orderBy("_order")
+    first = F.row_number().over(within) == 1
+    looked = ranged.withColumns({"_first": first, "_before": F.lag(column).over(within)}).join(F.broadcast(handed), "_part")
+    return looked.select(*df.columns, F.when(F.col("_first"), F.col("_handed.value")).otherwise(F.col("_before")).alias(out))
+
+
 def competition_rank(df: DataFrame, value: str, out: str, partitions: int | None = None) -> DataFrame:
     """``1 + number of rows with a strictly greater value``; NULLs rank last.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import rounded_ratio
 from starmart.operators.facts import stock_cover_days
-from starmart.operators.quality import QualityGateError
+from starmart.operators.quality import QualityGateError, check_sequential
 from starmart.operators.ranking import competition_rank
 from starmart.plans import batch, jobs
 from starmart.plans.ingest import unreadable_fields
@@ -105,3 +105,12 @@ def test_monthly_revenue_adds_up(spark, sf0001):
     stores = jobs.dim_store(spark, sf0001).count()
     total = jobs.fct_sales(spark, sf0001).where("store_sk is not null and order_date_key is not null").agg(F.sum("revenue")).first()[0]
     assert found.count() == stores * 36 and found.agg(F.sum("total_revenue")).first()[0] == total
+
+
+def test_a_sequence_over_all_rows_is_checked_in_ranges(spark):
+    df = spark.range(30_000).select(F.col("id").alias("at"), F.when(F.col("id") % 997 != 5, F.col("id") + (F.col("id") % 1009 == 3).cast("long")).alias("v"))
+    values = [r.v for r in df.orderBy("at").collect()]
+    expected = [(i, a) for i, (a, b) in enumerate(zip(values, values[1:]), 1) if a is not None and b is not None and b != a + 1]
+    found = check_sequential(df, "v", order="at")
+    assert sorted((r["at"], r.previous_v) for r in found.collect()) == expected
+    assert check_sequential(df.limit(0), "v", order="at").isEmpty()

@@ -1,9 +1,7 @@
 """Jobs without reference SQL, checked by brute force or round trips."""
 
-import datetime as dt
 import json
 import math
-import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +11,6 @@ from starmart.plans import batch, checks, ingest, jobs, utilities
 from starmart.plans.warehouse import Warehouse
 from starmart.sources import pages as P
 from starmart.sources.lake import lake_state
-from starmart.sources.sinks import TableStore
 from starmart.sources.tables import ENTITY_KEYS, TableSet, raw_table_name
 
 
