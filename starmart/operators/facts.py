@@ -243,17 +243,21 @@ def fct_inventory_daily(movements: DataFrame, dim_product: DataFrame, dim_store:
 
 
 def fct_order_lifecycle(orders: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
-                        calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+                        calendar: Calendar = DEFAULT_CALENDAR, columns: list[str] | None = None) -> DataFrame:
     """One row per order (cancelled included) with milestones and durations.
 
     The customer is its current version. Durations are exact hours rounded
     half away from zero to one place; NULL when either time is missing and
-    negative when milestones run backwards.
+    negative when milestones run backwards. With ``columns`` only these are
+    returned, and customers are not read unless their key is among them.
     """
     start, end = calendar.start, calendar.end
-    out = current_version_join(orders, dim_customer, "customer_id", ["customer_sk"])
+    if columns is None or "customer_sk" in columns:
+        out = current_version_join(orders, dim_customer, "customer_id", ["customer_sk"])
+    else:
+        out = orders.withColumn("customer_sk", F.lit(None).cast("string"))
     out = lookup_keys(out, dim_store, "store_id", ["store_sk"])
-    return out.select(
+    out = out.select(
         surrogate_key("order_id").alias("lifecycle_sk"), "customer_sk", "store_sk",
         date_key("ordered_at", start, end).alias("order_date_key"),
         date_key("paid_at", start, end).alias("paid_date_key"),
@@ -267,3 +271,4 @@ def fct_order_lifecycle(orders: DataFrame, dim_customer: DataFrame, dim_store: D
         hours_between(F.col("ordered_at"), F.col("delivered_at")).alias("total_hours"),
         "total_amount", "discount_amount",
     )
+    return out.select(*columns) if columns else out

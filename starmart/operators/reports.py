@@ -468,3 +468,62 @@ def cohort_retention(sales: DataFrame, dim_customer: DataFrame, dim_date: DataFr
         label("first").alias("cohort"), label("quarter").alias("year_quarter"),
         (F.col("quarter") - F.col("first")).alias("quarters_since"), "cohort_size", "customers",
         (F.col("customers") / F.col("cohort_size")).alias("retention"), "orders", "revenue")
+
+
+def store_scorecard(sales: DataFrame, payments: DataFrame, lifecycle: DataFrame, closing_stock: DataFrame,
+                    dim_store: DataFrame, months: DataFrame, currency: str = "NGN") -> DataFrame:
+    """Sales, orders, payments and stock of every store in every month of ``months``.
+
+    Each fact counts by its own date. All are cut to store, month and measures,
+    stacked and summed once, so a busy store is reduced before the shuffle; months
+    in which nothing happened stay, with zeros.
+    """
+    def counted(fact: DataFrame, date_key: str, **measures) -> DataFrame:
+        month = F.format_string("%04d-%02d", F.floor(F.col(date_key) / 10000), F.floor(F.col(date_key) / 100) % 100)
+        return (fact.where(F.col("store_sk").isNotNull() & F.col(date_key).isNotNull())
+                .select("store_sk", month.alias("year_month"), *[m.alias(n) for n, m in measures.items()]))
+
+    home = payments.where(F.upper(F.trim("currency")) == currency)
+    amount, refund, one = F.col("amount_paid"), F.col("is_refund"), F.lit(1)
+    parts = [counted(sales, "order_date_key", revenue=F.col("revenue"), gross_profit=F.col("gross_profit")),
+             counted(lifecycle, "order_date_key", orders_placed=one),
+             counted(lifecycle, "delivered_date_key", orders_delivered=one),
+             counted(home, "payment_date_key", collected=F.when(~refund, amount), refunded=F.when(refund, amount)),
+             closing_stock]
+    types = {"revenue": SUM_MONEY, "gross_profit": "decimal(28,2)", "orders_placed": "bigint", "orders_delivered": "bigint",
+             "collected": SUM_MONEY, "refunded": SUM_MONEY, "closing_stock": "bigint"}
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    sums = stacked.groupBy("store_sk", "year_month").agg(*[F.sum(m).alias(m) for m in types])
+    every = dim_store.select("store_sk", "store_id").crossJoin(F.broadcast(months.select("year_month")))  # calendar months
+    return every.join(sums, ["store_sk", "year_month"], "left").select(
+        "store_id", "year_month", *[F.coalesce(F.col(m), F.lit(0)).cast(t).alias(m) for m, t in types.items()])
+
+
+def vip_candidates(sales: DataFrame, dim_customer: DataFrame, as_of: dt.date = dt.date(2025, 12, 26),
+                   days: int = 365) -> DataFrame:
+    """Retail customers with recent sales, and the share of VIP customers who spent less.
+
+    Sales of all versions of a customer count; segment and deletion are those of the
+    current one. VIP customers are counted per distinct revenue and added up in
+    revenue order over ranges, so no task sees all customers.
+    """
+    def key(day: dt.date) -> int:
+        return day.year * 10000 + day.month * 100 + day.day
+
+    spent = (sales.where(F.col("order_date_key").between(key(as_of - dt.timedelta(days=days - 1)), key(as_of)))
+             .select("customer_sk", "order_id", "revenue")
+             .join(dim_customer.select("customer_sk", "customer_id"), "customer_sk")
+             .groupBy("customer_id").agg(F.sum("revenue").alias("revenue"), F.count_distinct("order_id").alias("orders")))
+    people = (dim_customer.where(F.col("valid_to").isNull() & ~F.col("is_deleted") & F.col("segment").isin("retail", "vip"))
+              .select("customer_id", (F.col("segment") == "vip").alias("vip")).join(spent, "customer_id", "left")
+              .where(F.col("vip") | F.col("orders").isNotNull())
+              .withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast(SUM_MONEY)))
+    by_revenue = people.groupBy("revenue").agg(F.count_if("vip").alias("vips"))
+    below = running_totals(by_revenue, [F.col("revenue")], {"up_to": F.col("vips")}).select(
+        "revenue", (F.col("up_to") - F.col("vips")).alias("below"))
+    total = by_revenue.agg(F.sum("vips").alias("all_vips"))
+    return (people.where(~F.col("vip")).join(below, "revenue").crossJoin(F.broadcast(total))  # one-row total
+            .select("customer_id", "revenue", "orders",
+                    F.when(F.col("all_vips") > 0, F.col("below") / F.col("all_vips")).cast("double").alias("vip_share")))

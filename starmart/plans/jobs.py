@@ -10,14 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators import audit as A
 from starmart.operators import facts as FX
+from starmart.operators import forecast as FC
 from starmart.operators import history as H
 from starmart.operators import quality as Q
 from starmart.operators import reports as R
+from starmart.operators import restatements as RS
 from starmart.operators import staging as S
+from starmart.operators import stock as ST
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.lake import lake_state as _lake_state
-from starmart.sources.tables import TableSet
+from starmart.sources.tables import ENTITIES, TableSet
 
 
 # staging -----------------------------------------------------------------
@@ -276,3 +280,46 @@ def silent_stores(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     w = _report_inputs(spark, root)
     found = Q.check_recency_by_group(w.stg_orders, "ordered_at", "store_id", w.as_of.date(), days)
     return found.withColumnRenamed("latest_date", "latest_order_date")
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    tables = _report_inputs(spark, root).tables
+    return RS.revenue_restatements(tables.raw("orders"), tables.raw("order_items"))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the forecast table and returns it."""
+    w = _report_inputs(spark, root)
+    sales = w.sales("product_sk", "store_sk", "order_date_key", "quantity")
+    return w.store.publish("demand_forecast", FC.demand_forecast(
+        sales, w.dim_product, w.dim_store, w.dim_date, w.calendar.start, w.as_of.date()))
+
+
+def reconcile_stock(spark: SparkSession, root: str) -> DataFrame:
+    w = _report_inputs(spark, root)
+    return ST.reconcile_stock(w.stg_orders, w.stg_order_items, w.stg_inventory_movements)
+
+
+def stockouts(spark: SparkSession, root: str) -> DataFrame:
+    w = _report_inputs(spark, root)
+    return ST.stockouts(w.stg_inventory_movements, w.as_of.date(), w.calendar)
+
+
+def store_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    w = _report_inputs(spark, root)
+    months = w.dim_date.select("year_month").distinct()
+    return R.store_scorecard(
+        w.sales("store_sk", "order_date_key", "revenue", "gross_profit"),
+        w.payments("store_sk", "payment_date_key", "amount_paid", "currency", "is_refund"),
+        w.lifecycle("store_sk", "order_date_key", "delivered_date_key"),
+        ST.monthly_closing_stock(w.stg_inventory_movements, w.dim_store, months, w.calendar), w.dim_store, months)
+
+
+def vip_candidates(spark: SparkSession, root: str) -> DataFrame:
+    w = _report_inputs(spark, root)
+    return R.vip_candidates(w.sales("customer_sk", "order_date_key", "order_id", "revenue"), w.dim_customer, w.as_of.date())
+
+
+def field_changes(spark: SparkSession, root: str) -> DataFrame:
+    tables = _report_inputs(spark, root).tables
+    return A.field_changes({e: tables.raw(e) for e in ENTITIES})

@@ -155,6 +155,10 @@ class Warehouse:
         return self._publish("fct_order_lifecycle", FX.fct_order_lifecycle(
             self.stg_orders, self.dim_customer, self.dim_store, self.calendar))
 
+    def lifecycle(self, *columns: str) -> DataFrame:
+        """Some columns of the order lifecycle fact, built from only the logs they need."""
+        return FX.fct_order_lifecycle(self.stg_orders, self.dim_customer, self.dim_store, self.calendar, list(columns))
+
     def materialize(self, names: list[str], parallel: int = 4) -> dict[str, DataFrame]:
         """Build (and publish, where configured) several tables at once.
 
