@@ -172,6 +172,13 @@ class Warehouse:
             built = dict(zip(names, pool.map(lambda n: getattr(self, n), names)))
         return built
 
+    def publish_marts(self) -> dict[str, DataFrame]:
+        """Publish every mart; facts are built from the published dimensions."""
+        dims = self.materialize([n for n in self.MARTS if n.startswith("dim_")])
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            self.__dict__.update(zip(dims, pool.map(lambda n: self.store.publish(n, dims[n]), dims)))
+        return self.materialize(self.MARTS)
+
     MARTS = ["dim_date", "dim_customer", "dim_product", "dim_store", "dim_employee",
              "dim_payment_method", "fct_sales", "fct_payments", "flagged_payments",
              "fct_inventory_daily", "fct_order_lifecycle"]
