@@ -195,50 +195,51 @@ def fct_inventory_daily(movements: DataFrame, dim_product: DataFrame, dim_store:
     stock. The product key is the product's current version.
 
     Plan: movements are summed per pair and day (map-side partial
-    aggregation), then gathered per pair into a day -> units map, whose size
-    is bounded by the calendar's length. Dimension keys and the pair's hash
-    are attached to the per-pair rows, which are then spread over
-    ``partitions`` tasks; each task expands its pairs over the calendar (a
-    constant array) and computes running sums within the task. The dense grid
-    is never shuffled.
+    aggregation), and running sums are taken over these few rows. Each gives one
+    stretch of days with the same stock; a pair's stretches, at most one per
+    calendar day, travel as one array. Dimension keys and the pair's hash are
+    attached to the per-pair rows, which are then spread over ``partitions`` tasks
+    and written out day by day. The dense grid is neither shuffled nor sorted.
     """
     start, end = calendar.start, calendar.end
     day = F.to_date("moved_at")
-    in_calendar = (day >= F.lit(start)) & (day <= F.lit(end))
-    before = day < F.lit(start)
+    in_calendar = F.coalesce(day.between(F.lit(start), F.lit(end)), F.lit(False))
+    counted = in_calendar | (day < F.lit(start)) if opening_balance else in_calendar
+    zero = F.lit(0).cast("bigint")
+    # Movements outside the calendar share the place before its first day.
     daily = (movements
-             .select("product_id", "store_id", F.when(in_calendar, day).alias("d"),
-                     before.alias("_before"), signed_quantity(signs, default_sign).alias("u"))
-             .groupBy("product_id", "store_id", "d", "_before")
-             .agg(F.sum("u").alias("u")))
-    per_pair = (daily.groupBy("product_id", "store_id")
-                .agg(F.map_from_entries(F.collect_list(
-                    F.when(F.col("d").isNotNull(), F.struct("d", F.coalesce("u", F.lit(0)))))
-                ).alias("by_day"),
-                    F.coalesce(F.sum(F.when(F.col("_before"), F.col("u"))), F.lit(0)).cast("bigint")
-                    .alias("_opening"))
+             .select("product_id", "store_id", F.when(in_calendar, F.date_diff(day, F.lit(start))).otherwise(-1).alias("at"),
+                     F.when(counted, signed_quantity(signs, default_sign)).alias("u"))
+             .groupBy("product_id", "store_id", "at").agg(F.coalesce(F.sum("u"), zero).alias("u")))
+    pair = Window.partitionBy("product_id", "store_id").orderBy("at")
+    stretches = daily.select(
+        "product_id", "store_id", "at", F.when(F.col("at") >= 0, F.col("u")).otherwise(zero).alias("moved"),
+        F.sum("u").over(pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("stock"),
+        (F.lead("at", 1, calendar.days).over(pair) - F.greatest("at", F.lit(0))).alias("days"))
+    per_pair = (stretches.groupBy("product_id", "store_id")
+                .agg(F.sort_array(F.collect_list(F.struct("at", "moved", "stock", "days"))).alias("stretches"))
                 .withColumn("pair_hex", F.substring(surrogate_key("product_id", "store_id"), 1, 24)))
     per_pair = current_version_join(per_pair, dim_product, "product_id", ["product_sk"])
     per_pair = lookup_keys(per_pair, dim_store, "store_id", ["store_sk"])
+
+    def level(moved, stock):
+        return F.struct(moved.alias("moved"), stock.alias("stock"))
+
+    quiet_start = F.array_repeat(level(zero, zero), F.col("stretches")[0]["at"])
+    levels = F.concat(quiet_start, F.flatten(F.transform("stretches", lambda s: F.concat(
+        F.array_repeat(level(s["moved"], s["stock"]), F.least(s["days"], F.lit(1))),
+        F.array_repeat(level(zero, s["stock"]), s["days"] - 1)))))
     n = partitions or grid_tasks(per_pair.sparkSession)
     grid = (per_pair.repartition(n, "product_id", "store_id")
-            .select("product_id", "store_id", "pair_hex", "product_sk", "store_sk", "by_day", "_opening",
-                    F.explode(calendar_days(calendar)).alias("_day"))
-            .withColumn("snapshot_date", F.col("_day.day"))
-            .withColumn("units_moved",
-                        F.coalesce(F.try_element_at("by_day", F.col("snapshot_date")),
-                                   F.lit(0)).cast("bigint"))
-            .drop("by_day"))
-    running = (Window.partitionBy("pair_hex", "product_id", "store_id").orderBy("snapshot_date")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = F.col("snapshot_date")
+            .select("product_id", "store_id", "pair_hex", "product_sk", "store_sk", F.posexplode(levels).alias("_at", "_level"))
+            .withColumn("_day", F.get(calendar_days(calendar), F.col("_at"))))
+    d = F.col("_day.day")
     return grid.select(
         pair_day_key(F.col("pair_hex"), F.col("_day.day_hex")).alias("inventory_daily_sk"),
         "product_sk", "store_sk",
         date_key(d, start, end).alias("snapshot_date_key"),
-        "product_id", "store_id", d.alias("snapshot_date"), "units_moved",
-        (F.sum("units_moved").over(running)
-         + (F.col("_opening") if opening_balance else F.lit(0).cast("bigint"))).alias("end_of_day_stock"),
+        "product_id", "store_id", d.alias("snapshot_date"), F.col("_level.moved").alias("units_moved"),
+        F.col("_level.stock").alias("end_of_day_stock"),
     )
 
 

@@ -21,10 +21,10 @@ def test_staging_reads_only_payload_columns(spark, sf0001):
     assert "ReadSchema: struct<order_id:string,raw_data:string,_extracted_at:timestamp>" in plan
 
 
-def test_inventory_grid_is_expanded_after_the_last_shuffle(spark, sf0001):
+def test_inventory_grid_is_neither_shuffled_nor_sorted(spark, sf0001):
     w = Warehouse(spark, sf0001, persist=False)
     plan = w.fct_inventory_daily._jdf.queryExecution().executedPlan().toString()
-    generate = plan.find("Generate explode")
+    generate = plan.find("Generate posexplode")
     assert generate > 0
-    # every exchange sits below (after, in the text) the grid generator
-    assert "Exchange" not in plan[:generate]
+    # every exchange, sort and window sits below (after, in the text) the grid generator
+    assert not any(step in plan[:generate] for step in ("Exchange", "Sort", "Window"))
