@@ -197,3 +197,13 @@ def test_opt_in_behaviours(spark):
     stock = sorted((r.snapshot_date.day, r.end_of_day_stock) for r in
                    FX.fct_inventory_daily(moves, products, stores, cal, opening_balance=True).collect())
     assert stock == [(1, 7), (2, 5), (3, 5)]
+
+
+def test_unique_keys_are_counted_without_moving_each(spark):
+    texts = ["k-00", "k-00", "k-0g", "k-01", "5", "05", "", "", "é", "é", "é", None, None]
+    df = spark.createDataFrame([(t, len(t or "")) for t in texts], "t string, n int")
+    assert Q.repeated_values(df, "t").first().failures == 3
+    assert Q.repeated_values(df, "n").first().failures == 3
+    days = spark.range(100_000).select(F.format_string("pair%04d-%02x", F.expr("id div 100"), F.expr("id % 100")).alias("k"))
+    groups = Q.value_places(days, "k").groupBy("_group").agg(F.bit_count(F.bit_or("_bit")).alias("bits"), F.count("*").alias("n"))
+    assert groups.count() == 2000 and groups.where("n > bits").count() == 0
