@@ -207,3 +207,15 @@ def test_unique_keys_are_counted_without_moving_each(spark):
     days = spark.range(100_000).select(F.format_string("pair%04d-%02x", F.expr("id div 100"), F.expr("id % 100")).alias("k"))
     groups = Q.value_places(days, "k").groupBy("_group").agg(F.bit_count(F.bit_or("_bit")).alias("bits"), F.count("*").alias("n"))
     assert groups.count() == 2000 and groups.where("n > bits").count() == 0
+
+
+def test_negative_days_travel_in_spans_and_repeats_are_kept(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [("p", None, day + dt.timedelta(i), int(i == 1), -2) for i in range(200)]
+    rows += [("p", None, day + dt.timedelta(5), 0, -2)] * 2 + [("p", "s", day, 0, -1), (None, None, None, 1, -1)]
+    inventory = spark.createDataFrame(rows, "product_id string, store_id string, snapshot_date date, units_moved long, end_of_day_stock long")
+    found = Q.check_negative_stock(inventory)
+    want = [r[:3] + r[4:] for r in rows[2:202]]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "partial_bit_or" in plan[plan.index("Window"):]
