@@ -60,8 +60,19 @@ def curve_keys(documents: list[np.ndarray]) -> np.ndarray:
     return hilbert_keys(grid.clip(0, (1 << BITS) - 1))
 
 
+def narrow(ids: bytes) -> bytes:
+    """Ids (uint32) in two bytes each if all of them fit."""
+    wide = np.frombuffer(ids, "<u4")
+    return wide.astype("<u2").tobytes() if wide.max() < 1 << 16 else ids
+
+
+def widened(ids: bytes, count: int) -> bytes:
+    """The ``count`` ids given to :func:`narrow`."""
+    return np.frombuffer(ids, f"<u{len(ids) // count}").astype("<u4").tobytes()
+
+
 def tokenised(docs: DataFrame, ranks_path: str, end_id: int) -> DataFrame:
-    """doc_id, curve, doc_tokens and ids (binary uint32) with ``end_id`` after each text."""
+    """doc_id, curve, doc_tokens and ids (see :func:`narrow`) with ``end_id`` after each text."""
     end = np.array([end_id], "<u4").tobytes()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +84,7 @@ def tokenised(docs: DataFrame, ranks_path: str, end_id: int) -> DataFrame:
                 ids = [encoder.encode(t) + end for t in part.column("text").to_pylist()]
                 curve = curve_keys([np.frombuffer(i, "<u4") for i in ids])
                 yield pa.record_batch([part.column("doc_id"), pa.array(curve), pa.array([len(i) // 4 for i in ids]),
-                                       pa.array(ids, pa.binary())], ["doc_id", "curve", "doc_tokens", "ids"])
+                                       pa.array(map(narrow, ids), pa.binary())], ["doc_id", "curve", "doc_tokens", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, curve long, doc_tokens long, ids binary")
 
@@ -119,8 +130,8 @@ def pack(docs: DataFrame, ranks_path: str, length: int = 1024, end_id: int = 0)
         for batch in batches:
             for part in slices(batch, "ids"):
                 out = []
-                for doc_id, begins, ids in zip(*(part.column(c).to_pylist() for c in ("doc_id", "begins", "ids"))):
-                    size = len(ids) // 4
+                for doc_id, begins, size, ids in zip(*(part.column(c).to_pylist() for c in ("doc_id", "begins", "doc_tokens", "ids"))):
+                    ids = widened(ids, size)
                     ends = begins + size
                     cuts = np.arange(begins // length * length, min(ends, int(tail[0])) + 1, length)
                     cuts = np.union1d(cuts, tail)
@@ -137,7 +148,8 @@ def pack(docs: DataFrame, ranks_path: str, length: int = 1024, end_id: int = 0)
                     zip(*out) if out else [[]] * 7, [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3)],
                     ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    placed = tokens.select("row", "doc_id", "ids").join(running_starts(tokens), "row").select("doc_id", "begins", "ids")
+    placed = (tokens.select("row", "doc_id", "doc_tokens", "ids").join(running_starts(tokens), "row")
+              .select("doc_id", "begins", "doc_tokens", "ids"))
     return placed.mapInArrow(rows, "doc_id long, start long, length long, ids binary, doc_tokens long, "
                                    "sequence_id long, offset long")
 

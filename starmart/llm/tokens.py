@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import base64
 import re
+import struct
 
-import numpy as np
 import tiktoken
 
 # How texts are cut before merging: contractions, then letters, digits or
@@ -39,7 +39,8 @@ class Encoder(dict):
         return ids
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._bpe.encode(text, allowed_special={MARKER}), "<u4").tobytes()
+        ids = self._bpe.encode(text, allowed_special={MARKER}) if MARKER in text else self._bpe.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         if not text:

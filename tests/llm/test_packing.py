@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from starmart.llm.packing import hilbert_keys, pack
+from starmart.llm.packing import hilbert_keys, narrow, pack, tokenised, widened
 from starmart.llm.tokens import Encoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -55,6 +55,14 @@ def test_every_token_lies_in_one_piece(spark, repeat):
     assert all(s & (s - 1) == 0 for s in sizes)
 
 
+def test_ids_are_kept_in_two_bytes_where_they_fit(spark):
+    docs = spark.createDataFrame([(1, "a few words"), (2, None)], "doc_id long, text string")
+    assert all(len(r.ids) == 2 * r.doc_tokens for r in tokenised(docs, RANKS, 0).collect())
+    for ids in ([0], [1, 65535], [7, 65536]):
+        plain = np.array(ids, "<u4").tobytes()
+        assert widened(narrow(plain), len(ids)) == plain
+
+
 def test_neighbours_on_the_curve_are_neighbours_in_space():
     side = np.arange(8)
     points = np.stack(np.meshgrid(side, side, side), -1).reshape(-1, 3)
