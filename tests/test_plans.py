@@ -1,7 +1,14 @@
 """Physical plans: no Python in the hot path, scans pruned, grid not shuffled."""
 
+import os
+
+from pyspark.sql import functions as F
+
+from starmart.operators.quality import repeated_values
 from starmart.plans import jobs
 from starmart.plans.warehouse import Warehouse
+from starmart.session import local_path
+from starmart.sources.sinks import TableStore
 
 
 def plan_of(df) -> str:
@@ -28,3 +35,21 @@ def test_inventory_grid_is_neither_shuffled_nor_sorted(spark, sf0001):
     assert generate > 0
     # every exchange, sort and window sits below (after, in the text) the grid generator
     assert not any(step in plan[:generate] for step in ("Exchange", "Sort", "Window"))
+
+
+def test_lake_records_are_staged_without_a_shuffle(spark, sf0001):
+    w = Warehouse(spark, sf0001)
+    w.stage_as_they_are()
+    assert "Exchange" not in plan_of(w.stg_orders)
+
+
+def test_daily_keys_take_little_space(spark, tmp_path):
+    keys = spark.range(0, 200_000, 1, 2).select(F.concat(F.substring(F.md5(F.expr("string(id div 1000)")), 1, 24),
+                                                         F.lpad(F.lower(F.hex(F.col("id") % 1000)), 8, "0")).alias("key"))
+    files = TableStore(spark, str(tmp_path)).publish("keys", keys).inputFiles()
+    assert sum(os.path.getsize(local_path(f)) for f in files) < 2 * 200_000
+
+
+def test_unique_keys_are_grouped_once(spark):
+    plan = plan_of(repeated_values(spark.range(100).select(F.hex("id").alias("key")), "key"))
+    assert plan.count("Range (") == 2  # one for the groups, one for the values of those that repeat some
