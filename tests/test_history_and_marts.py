@@ -166,6 +166,21 @@ def test_daily_stock_and_negative_days(spark):
     assert every == [1, 5, 6]
 
 
+def test_daily_stock_over_many_months(spark):
+    cal = D.Calendar(dt.date(2023, 1, 1), dt.date(2023, 4, 10))
+    moved = {"early": {-5: 9, 0: 4, 31: -1, 32: 2, 99: 5}, "late": {40: 3, 63: -7, 64: 1, 130: 8}, "outside": {-1: 2}}
+    moves = spark.createDataFrame([(p, "s", "IN", q, ts(2023, 1, 1, 9) + dt.timedelta(days=d)) for p, days in moved.items() for d, q in days.items()],
+                                  "product_id string, store_id string, movement_type string, quantity int, moved_at timestamp")
+    products = spark.createDataFrame([], "product_sk string, product_id string, valid_to timestamp")
+    stores = spark.createDataFrame([("st", "s")], "store_sk string, store_id string")
+    for opening in (False, True):
+        expected = {(p, d, days.get(d, 0), sum(q for at, q in days.items() if at <= d and (opening or at >= 0)))
+                    for p, days in moved.items() for d in range(cal.days)}
+        found = FX.fct_inventory_daily(moves, products, stores, cal, opening_balance=opening).collect()
+        assert len(found) == 3 * cal.days
+        assert {(r.product_id, (r.snapshot_date - cal.start).days, r.units_moved, r.end_of_day_stock) for r in found} == expected
+
+
 def test_lifecycle_hours_and_milestones(spark):
     orders = spark.createDataFrame([
         ("o1", "c1", "s1", ts(2024, 1, 1, 10, 0), ts(2024, 1, 1, 10, 9), None, None, None, "paid", False),

@@ -37,6 +37,11 @@ def test_inventory_grid_is_neither_shuffled_nor_sorted(spark, sf0001):
     assert not any(step in plan[:generate] for step in ("Exchange", "Sort", "Window"))
 
 
+def test_inventory_days_are_not_generated_one_by_one(spark, sf0001):
+    plan = plan_of(Warehouse(spark, sf0001, persist=False).fct_inventory_daily)
+    assert 0 < plan.find("BroadcastHashJoin [chunk") < plan.find("Generate")
+
+
 def test_lake_records_are_staged_without_a_shuffle(spark, sf0001):
     w = Warehouse(spark, sf0001)
     w.stage_as_they_are()
