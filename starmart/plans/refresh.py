@@ -2,8 +2,8 @@
 
 The refresh compares the new lake with the lake that the stored marts were made
 from. From the records that differ it works out which rows of each mart they can
-reach, rebuilds those rows and takes the rest over. A mart none of whose rows
-changed keeps its version.
+reach and rebuilds those rows. Only they are written; the others stay in the version
+that holds them. A mart none of whose rows changed keeps its version.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.keys import key_of
 from starmart.operators import history as H
 from starmart.operators import staging as S
 from starmart.operators.dimensions import DEFAULT_CALENDAR, Calendar
@@ -28,11 +29,6 @@ from starmart.sources.tables import ENTITIES, ENTITY_KEYS, TableSet, raw_table_n
 RUN_TIMES = {"flagged_at"}  # when a row was made, not what it says
 
 
-def key_of(*columns: str) -> Column:
-    """One text for the key columns of a row; missing and empty ids share one, so both are always amended."""
-    return F.concat_ws("\n", *[F.coalesce(c, F.lit("")) for c in columns])
-
-
 def changed_records(old: DataFrame, new: DataFrame) -> DataFrame:
     """Entity and key of the lake records whose payload is not the one they had."""
     record = ["entity", "record_key", F.xxhash64("raw_data").alias("_payload")]
@@ -67,11 +63,10 @@ def amend(store: TableStore, name: str, own: list[str], keys: DataFrame, rebuilt
     stored = store.read(name)
     new = store.publish(f"{name}_rebuilt", rebuilt.join(keys, key_of(*own) == keys["key"], "left_semi"))
     added, removed = row_changes(stored.join(keys, key_of(*own) == keys["key"], "left_semi"), new)
-    before = after = stored.count()
+    before = stored.count()
     if added or removed:
-        kept = stored.join(keys, key_of(*own) == keys["key"], "left_anti")
-        after = store.publish(name, kept.unionByName(new)).count()
-    return name, before, after, added, removed
+        store.amend(name, own, keys, new)
+    return name, before, before + added - removed, added, removed
 
 
 def start_warehouse(tables: TableSet, store: TableStore, calendar: Calendar) -> None:
@@ -110,6 +105,7 @@ def refresh_warehouse(spark: SparkSession, root: str, store: TableStore | None =
     changed = store.publish("changed_records", changed_records(old, new))
     blank = spark.createDataFrame([("",)], "key string")
     keys = {e: changed.where(F.col("entity") == e).select(F.col("record_key").alias("key")).union(blank).distinct() for e in ENTITIES}
+    own_keys = {e: ids.select(key_of("key").alias("key")) for e, ids in keys.items()}
 
     w = Warehouse(spark, tables=tables.with_overrides({raw_table_name(e): P.lake_of(new, e) for e in ENTITIES}), persist=False,
                   calendar=calendar)
@@ -124,7 +120,7 @@ def refresh_warehouse(spark: SparkSession, root: str, store: TableStore | None =
     pair = ["product_id", "store_id"]
     before = S.stg_inventory_movements(P.lake_of(old, "inventory_movements"), current=False)
     moved = (before.select("movement_id", *pair).union(w.stg_inventory_movements.select("movement_id", *pair))
-             .join(keys["inventory_movements"], key_of("movement_id") == F.col("key"), "left_semi").select(key_of(*pair).alias("key")))
+             .join(own_keys["inventory_movements"], key_of("movement_id") == F.col("key"), "left_semi").select(key_of(*pair).alias("key")))
 
     def pointing(**columns: str) -> dict[str, DataFrame]:
         return {column: keys[entity] for column, entity in columns.items()}
@@ -134,13 +130,13 @@ def refresh_warehouse(spark: SparkSession, root: str, store: TableStore | None =
            "dim_payment_method": ["payment_method_id"], "fct_sales": ["order_item_id"], "fct_payments": ["payment_id"],
            "flagged_payments": ["payment_id"], "fct_inventory_daily": pair, "fct_order_lifecycle": ["order_id"]}
     touched = {
-        "dim_customer": keys["customers"], "dim_product": keys["products"], "dim_store": keys["stores"],
-        "dim_employee": keys["employees"], "dim_payment_method": keys["payment_methods"], "flagged_payments": keys["payments"],
-        "fct_sales": reached(lines, own["fct_sales"], keys["order_items"],
+        "dim_customer": own_keys["customers"], "dim_product": own_keys["products"], "dim_store": own_keys["stores"],
+        "dim_employee": own_keys["employees"], "dim_payment_method": own_keys["payment_methods"], "flagged_payments": own_keys["payments"],
+        "fct_sales": reached(lines, own["fct_sales"], own_keys["order_items"],
                              pointing(order_id="orders", product_id="products", employee_id="employees") | of_order),
-        "fct_payments": reached(payments, own["fct_payments"], keys["payments"],
+        "fct_payments": reached(payments, own["fct_payments"], own_keys["payments"],
                                 pointing(order_id="orders", payment_method_id="payment_methods", store_id="stores")),
-        "fct_order_lifecycle": reached(orders, own["fct_order_lifecycle"], keys["orders"], of_order),
+        "fct_order_lifecycle": reached(orders, own["fct_order_lifecycle"], own_keys["orders"], of_order),
         "fct_inventory_daily": reached(w.stg_inventory_movements, pair, moved, pointing(product_id="products", store_id="stores")),
     }
     # Facts are rebuilt from only the staged records of the keys they need.
